@@ -69,23 +69,62 @@ def plain_number_text(c: Column | str, decimal_sep: str = ".") -> Column:
 
     Built from the shortest text that reads back to the same double, so the text
     round-trips exactly.  ``1.23E-7`` becomes ``0.000000123``; null stays null.
+    For many columns prefer ``with_plain_number_texts``, which keeps the generated
+    code small.
     """
     s = _col(c).cast("string")
+    return _plain_from_parts(s, F.regexp_extract(s, r"^-?([0-9.]+)E", 1),
+                             F.regexp_extract(s, r"E(-?[0-9]+)$", 1).try_cast("int"), decimal_sep)
+
+
+def _plain_from_parts(s: Column, mant: Column, exp: Column, decimal_sep: str) -> Column:
     neg = F.startswith(s, F.lit("-"))
     body = F.regexp_replace(s, "^-", "")
-    mant = F.regexp_extract(body, r"^([0-9.]+)E", 1)
-    exp = F.regexp_extract(body, r"E(-?[0-9]+)$", 1).cast("int")
     digits = F.regexp_replace(mant, r"\.", "")
-    int_len = F.instr(mant, ".") - F.lit(1)
-    point = int_len + exp
+    point = F.instr(mant, ".") - F.lit(1) + exp
     n = F.length(digits)
     shifted = (
         F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
         .when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n)))
         .otherwise(F.concat(F.substring(digits, F.lit(1), point), F.lit("."),
                             F.substring(digits, point + 1, F.lit(1 << 30)))))
-    plain = F.when(F.contains(body, F.lit("E")), shifted).otherwise(body)
+    plain = F.when(F.contains(s, F.lit("E")), shifted).otherwise(body)
     plain = F.when(neg, F.concat(F.lit("-"), plain)).otherwise(plain)
     if decimal_sep != ".":
         plain = F.regexp_replace(plain, r"\.", decimal_sep)
-    return F.when(_col(c).isNull(), F.lit(None).cast("string")).otherwise(plain)
+    return plain
+
+
+def with_plain_number_texts(df, cols, decimal_sep: str = "."):
+    """Replace double columns ``cols`` of ``df`` by their plain decimal text.
+
+    The work is split into small projections (text, parts, digits, result) so the
+    generated code per column stays small and Spark keeps compiling it.
+    """
+    cols = list(cols)
+    if not cols:
+        return df
+    df = df.withColumns({f"_s_{c}": F.col(c).cast("string") for c in cols})
+    df = df.withColumns({
+        **{f"_m_{c}": F.regexp_extract(F.col(f"_s_{c}"), r"^-?([0-9.]+)E", 1) for c in cols},
+        **{f"_e_{c}": F.regexp_extract(F.col(f"_s_{c}"), r"E(-?[0-9]+)$", 1).try_cast("int")
+           for c in cols}})
+    df = df.withColumns({
+        **{f"_d_{c}": F.regexp_replace(F.col(f"_m_{c}"), r"\.", "") for c in cols},
+        **{f"_p_{c}": F.instr(F.col(f"_m_{c}"), ".") - F.lit(1) + F.col(f"_e_{c}") for c in cols}})
+    df = df.withColumns({f"_n_{c}": F.length(F.col(f"_d_{c}")) for c in cols})
+    out = {}
+    for c in cols:
+        s, digits, point, n = (F.col(f"_{k}_{c}") for k in "sdpn")
+        shifted = (
+            F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+            .when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n)))
+            .otherwise(F.concat(F.substring(digits, F.lit(1), point), F.lit("."),
+                                F.substring(digits, point + 1, F.lit(1 << 30)))))
+        body = F.when(F.contains(s, F.lit("E")), shifted).otherwise(F.regexp_replace(s, "^-", ""))
+        plain = F.when(F.startswith(s, F.lit("-")), F.concat(F.lit("-"), body)).otherwise(body)
+        if decimal_sep != ".":
+            plain = F.translate(plain, ".", decimal_sep)
+        out[c] = plain
+    df = df.withColumns(out)
+    return df.drop(*[f"_{k}_{c}" for c in cols for k in "smedpn"])
