@@ -75,6 +75,8 @@ def _plant_feed_typed(records: DataFrame) -> DataFrame:
         null_token("PROD_GSRN").alias("GSRN"),
         *[F.col(src).alias(dst) for src, dst in PLANT_FEED_RENAMES.items() if src != "PROD_GSRN"],
         decimal_comma_number("READING_VALUE").alias("Qnt"),
+        F.col("PROD_GSRN").alias("RawGSRN"),
+        F.col("READING_VALUE").alias("RawValue"),
         *[F.col(c).alias(f"_raw_{c}") for c in records.columns],
     )
     reason = (F.when(F.col("HourUTC").isNull(), F.lit("bad_time"))
@@ -82,15 +84,21 @@ def _plant_feed_typed(records: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason)
 
 
+#: Raw texts kept beside the typed values: two records that differ only in how
+#: the id or value was written (``'null'`` or null, ``12,5`` or ``12.5``) are
+#: different records and stay two rows.
+RAW_TEXT_COLUMNS = ["RawGSRN", "RawValue"]
+
+
 def normalize_plant_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed, duplicate-free plant production events, and the rejected records.
 
-    Accepted rows carry ``PLANT_FEED_COLUMNS``; a record whose value is not a number
+    Accepted rows carry ``PLANT_FEED_COLUMNS`` plus ``RAW_TEXT_COLUMNS``; a record whose value is not a number
     (or whose hour does not parse) is rejected with its raw columns and a reason.
     The two outputs come from one projection of the distinct records.
     """
     typed = _plant_feed_typed(feed_records(feed))
-    accepted = typed.where(F.col("reason").isNull()).select(*PLANT_FEED_COLUMNS)
+    accepted = typed.where(F.col("reason").isNull()).select(*PLANT_FEED_COLUMNS, *RAW_TEXT_COLUMNS)
     raw_cols = [c for c in typed.columns if c.startswith("_raw_")]
     rejected = typed.where(F.col("reason").isNotNull()).select(
         *[F.col(c).alias(c[len("_raw_"):]) for c in raw_cols], "reason")
@@ -99,8 +107,7 @@ def normalize_plant_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def plant_feed_with_arrival(feed: DataFrame) -> DataFrame:
     """Accepted plant events with each arrival stamp kept (one row per delivery)."""
-    typed = (feed.select(*[F.col(c) for c in feed.columns])
-             .select(parse_time(HOUR_TEXT, FEED_HOUR_FORMAT).alias("HourUTC"),
+    typed = (feed.select(parse_time(HOUR_TEXT, FEED_HOUR_FORMAT).alias("HourUTC"),
                      null_token("PROD_GSRN").alias("GSRN"),
                      F.col("PRICE_AREA_CODE").alias("PriceArea"),
                      F.col("PROD_HOVED_ENERGI").alias("MainEnergy"),

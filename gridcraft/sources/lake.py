@@ -108,21 +108,34 @@ def read_range(spark: SparkSession, spec: DatasetSpec, start: datetime | None =
     return df
 
 
-def write_event_time(df: DataFrame, spec: DatasetSpec, files_per_partition: int = 1,
-                     max_records_per_file: int | None = None) -> None:
-    """Replace the partitions that receive rows; leave all others untouched.
+def write_parallelism(spark: SparkSession) -> int:
+    """Tasks used to write a partitioned table: every core gets a share of the
+    partitions (an explicit count, so adaptive execution does not merge them into
+    one task that writes every folder in turn)."""
+    return max(2, spark.sparkContext.defaultParallelism)
+
 
-    Rows are hash-distributed on the partition columns so each partition is
-    written by ``files_per_partition`` tasks (a salt spreads a hot partition).
+def distribute_for_write(df: DataFrame, parts: Sequence[str], files_per_partition: int = 1) -> DataFrame:
+    """Hash-distribute rows on the partition columns for a partitioned write.
+
+    Each partition folder is written by ``files_per_partition`` tasks: a salt taken
+    from the record's hash spreads a hot partition (say, one hour holding a third
+    of the rows) over several tasks and files.
     """
+    n = write_parallelism(df.sparkSession)
+    keys = [F.col(c) for c in parts]
+    if files_per_partition > 1:
+        keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition)))
+    return df.repartition(max(n, files_per_partition), *keys)
+
+
+def write_event_time(df: DataFrame, spec: DatasetSpec, files_per_partition: int = 1,
+                     max_records_per_file: int | None = None) -> None:
+    """Replace the partitions that receive rows; leave all others untouched."""
     out = df.select(*[f.name for f in spec.full_schema.fields])
     parts = spec.partition_cols
     if parts:
-        if files_per_partition > 1:
-            salt = F.pmod(F.xxhash64(*[F.col(c) for c in out.columns]), F.lit(files_per_partition))
-            out = out.repartition(*[F.col(c) for c in parts], salt)
-        else:
-            out = out.repartition(*parts)
+        out = distribute_for_write(out, parts, files_per_partition)
     writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
@@ -134,7 +147,7 @@ def write_event_time(df: DataFrame, spec: DatasetSpec, files_per_partition: int
 def write_keyed(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """One output per key combination (e.g. year, month, corridor); replaces only
     the combinations present in ``df``."""
-    (df.repartition(*partition_cols).write.mode("overwrite")
+    (distribute_for_write(df, partition_cols).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path))
 
 
@@ -164,21 +177,26 @@ def merge_into_event_time(batch: DataFrame, spec: DatasetSpec, stage_root: str,
     ``mode='append'`` writes only the new rows as new files; a crash part-way is
     repaired by the next run of the same batch, which adds only what is missing.
 
-    Returns the number of touched partitions.
+    Returns the number of touched partitions (-1 when the table was created).
     """
     spark = batch.sparkSession
     parts = spec.partition_cols
     cols = [f.name for f in spec.full_schema.fields]
     incoming = batch.select(*cols).dropDuplicates()
+    stored = read_dataset(spark, spec)
+    if not stored.columns or stored.isEmpty():
+        # Nothing stored yet: the distinct batch is the table.  A crash part-way
+        # loses nothing; the rerun of the batch writes it again.
+        write_event_time(incoming, spec, files_per_partition, max_records_per_file)
+        return -1
     touched = touched_partitions(incoming, parts) if parts else [()]
     if not touched:
         return 0
-    stored = read_dataset(spark, spec)
     if parts:
         stored = stored.where(_partition_filter(parts, _key_list(touched)))
     fresh = new_rows(incoming, stored, cols)
     if mode == "append":
-        out = fresh.repartition(*parts) if parts else fresh.coalesce(files_per_partition)
+        out = distribute_for_write(fresh, parts, files_per_partition) if parts else fresh
         writer = out.write.mode("append")
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", max_records_per_file)
