@@ -33,16 +33,20 @@ class DatasetSpec:
 
     ``schema`` holds the data columns only; the partition columns follow from
     ``resolution`` (``NONE``, ``YEAR``, ``MONTH``, ``DAY``, ``HOUR`` or ``MINUTE``)
-    and are derived from ``time_col``.
+    and are derived from ``time_col``, unless ``partition_by`` names them.
     """
 
     path: str
     schema: T.StructType
     time_col: str
     resolution: str = "HOUR"
+    #: Explicit partition text columns; when given they replace the time parts.
+    partition_by: tuple[str, ...] = ()
 
     @property
     def partition_cols(self) -> list[str]:
+        if self.partition_by:
+            return list(self.partition_by)
         return partition_names(self.resolution)
 
     @property
@@ -205,7 +209,7 @@ def merge_into_event_time(batch: DataFrame, spec: DatasetSpec, stage_root: str,
         writer.parquet(spec.path)
         return len(touched)
     stage = f"{stage_root.rstrip('/')}/stage-{uuid.uuid4().hex[:12]}"
-    stage_spec = DatasetSpec(stage, spec.schema, spec.time_col, spec.resolution)
+    stage_spec = DatasetSpec(stage, spec.schema, spec.time_col, spec.resolution, spec.partition_by)
     write_event_time(stored.unionByName(fresh), stage_spec, files_per_partition,
                      max_records_per_file)
     write_event_time(read_dataset(spark, stage_spec), spec, files_per_partition,
@@ -239,7 +243,7 @@ def delete_range(spark: SparkSession, spec: DatasetSpec, condition: Column,
     remaining = table.where(_partition_filter(parts, keys)) if parts else table
     remaining = remaining.where(keep_cond)
     stage = f"{stage_root.rstrip('/')}/stage-{uuid.uuid4().hex[:12]}"
-    stage_spec = DatasetSpec(stage, spec.schema, spec.time_col, spec.resolution)
+    stage_spec = DatasetSpec(stage, spec.schema, spec.time_col, spec.resolution, spec.partition_by)
     write_event_time(remaining, stage_spec)
     staged = read_dataset(spark, stage_spec)
     if parts:
@@ -253,3 +257,34 @@ def delete_range(spark: SparkSession, spec: DatasetSpec, condition: Column,
     else:
         staged.select(*spec.schema.names).write.mode("overwrite").parquet(spec.path)
     return read_dataset(spark, spec), deleted
+
+
+def upsert_partitions(batch_state: DataFrame, spec: DatasetSpec, combine, stage_root: str) -> int:
+    """Upsert rows into a keyed table, rewriting only the partitions they touch.
+
+    ``batch_state`` holds rows in the table's shape (``spec.full_schema``);
+    ``combine`` reduces any set of such rows to one row per key.  It must be
+    associative, commutative and idempotent, so batches may arrive in any order,
+    in any split, or twice.  Stored rows of the touched partitions and the batch
+    are combined, staged below ``stage_root`` and then replace those partitions.
+    Returns the number of touched partitions (-1 when the table was created).
+    """
+    spark = batch_state.sparkSession
+    parts = spec.partition_cols
+    cols = [f.name for f in spec.full_schema.fields]
+    batch_state = batch_state.select(*cols)
+    stored = read_dataset(spark, spec)
+    if stored.isEmpty():
+        write_event_time(combine(batch_state).select(*cols), spec)
+        return -1
+    touched = touched_partitions(batch_state, parts) if parts else [()]
+    if not touched:
+        return 0
+    if parts:
+        stored = stored.where(_partition_filter(parts, _key_list(touched)))
+    merged = combine(stored.unionByName(batch_state)).select(*cols)
+    stage = f"{stage_root.rstrip('/')}/stage-{uuid.uuid4().hex[:12]}"
+    stage_spec = DatasetSpec(stage, spec.schema, spec.time_col, spec.resolution, spec.partition_by)
+    write_event_time(merged, stage_spec)
+    write_event_time(read_dataset(spark, stage_spec), spec)
+    return len(touched)
