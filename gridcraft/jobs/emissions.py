@@ -264,3 +264,12 @@ SELECT date_trunc('month', HourUTC)::DATE AS Month, HourUTC, PriceArea, Producti
        Ellev, CO2125, CO2200, Solar, Hydro
 FROM pd WHERE HourUTC >= TIMESTAMP '2023-01-01' AND HourUTC < TIMESTAMP '2025-01-01'
 """
+
+
+def attach_plant_definitions(spark: SparkSession, tables_dir: str, now: datetime = REPORT_NOW) -> DataFrame:
+    """Hourly plant readings joined with the plant register version valid at each
+    hour and the plant's declared fuels."""
+    start(spark)
+    readings = E.plant_readings(production_events(spark, tables_dir))
+    return E.attach_plant_definitions(readings, read_table(spark, tables_dir, "assets"),
+                                      _declaration(spark, tables_dir), now.year)

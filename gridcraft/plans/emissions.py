@@ -218,3 +218,36 @@ def undeclared_plants(readings: DataFrame, declaration: DataFrame, now_year: int
     return (hourly.groupBy("GSRN", "Month")
             .agg(F.coalesce(F.sum("kWh"), F.lit(0.0)).alias("kWh"),
                  F.count(F.lit(1)).alias("Hours")))
+
+
+def attach_plant_definitions(readings: DataFrame, assets: DataFrame, declaration: DataFrame,
+                             now_year: int, lookback: int = 5) -> DataFrame:
+    """Hourly plant readings with the plant's register version valid at that hour
+    and the number of fuels it declared for the applicable year.
+
+    ``CapacityFactor`` is the hour's energy over installed power (kWh / kW), the
+    share of full load.  The register is matched on GSRN (an equi-join; a plant
+    has one to three versions) and then on validity ``valid_fra <= hour <
+    valid_til`` (open end when null).  Both dimensions are broadcast only behind
+    a row check.
+    """
+    versions = broadcast_if_small(
+        assets.dropDuplicates(["stmp_id"]).where(F.col("PRA_GSRN").isNotNull())
+        .select(F.col("PRA_GSRN").alias("_g"), F.col("ID").alias("AssetID"),
+                F.col("PRA_KATEGORI").alias("Category"), F.col("PRA_INST_EL_KW").alias("CapacityKW"),
+                F.col("PRA_BBR_KOMMUNE").alias("MunicipalityCode"),
+                F.col("valid_fra").alias("_from"), F.col("valid_til").alias("_to")))
+    valid = ((F.col("GSRN") == F.col("_g")) & (F.col("HourUTC") >= F.col("_from"))
+             & (F.col("HourUTC") < F.coalesce(F.col("_to"), F.lit("9999-12-31").cast("timestamp"))))
+    with_asset = readings.join(versions, valid, "left").drop("_g", "_from", "_to")
+    best = year_choice(readings.select(F.year("HourUTC").alias("_y")), "_y",
+                       declaration.select("Year"), "Year", now_year, lookback)
+    fuels = broadcast_if_small(
+        declaration.groupBy(F.col("GSRN").alias("_dg"), F.col("Year").alias("_dy"))
+        .agg(F.countDistinct("ProductionType").alias("DeclaredFuels")))
+    return (with_asset.join(F.broadcast(best), F.year("HourUTC") == F.col("_y"), "left")
+            .join(fuels, (F.col("GSRN") == F.col("_dg")) & (F.col("DeclarationYear") == F.col("_dy")), "left")
+            .select("GSRN", "HourUTC", "PriceArea", "kWh", "AssetID", "Category", "CapacityKW",
+                    "MunicipalityCode",
+                    F.when(F.col("CapacityKW") > 0, F.col("kWh") / F.col("CapacityKW")).alias("CapacityFactor"),
+                    "DeclarationYear", F.coalesce("DeclaredFuels", F.lit(0)).cast("long").alias("DeclaredFuels")))

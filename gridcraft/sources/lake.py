@@ -112,6 +112,12 @@ def read_range(spark: SparkSession, spec: DatasetSpec, start: datetime | None =
     return df
 
 
+#: Per-write option: tasks commit their own files, so the job commit does not move
+#: every file of a many-partition write one by one.  Every write below is either
+#: idempotent or staged, so a partly committed failed job is repaired by its rerun.
+TASK_COMMIT = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
+
 def write_parallelism(spark: SparkSession) -> int:
     """Tasks used to write a partitioned table: every core gets a share of the
     partitions (an explicit count, so adaptive execution does not merge them into
@@ -140,7 +146,7 @@ def write_event_time(df: DataFrame, spec: DatasetSpec, files_per_partition: int
     parts = spec.partition_cols
     if parts:
         out = distribute_for_write(out, parts, files_per_partition)
-    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**TASK_COMMIT)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     if parts:
@@ -151,7 +157,7 @@ def write_event_time(df: DataFrame, spec: DatasetSpec, files_per_partition: int
 def write_keyed(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """One output per key combination (e.g. year, month, corridor); replaces only
     the combinations present in ``df``."""
-    (distribute_for_write(df, partition_cols).write.mode("overwrite")
+    (distribute_for_write(df, partition_cols).write.mode("overwrite").options(**TASK_COMMIT)
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path))
 
 
@@ -201,7 +207,7 @@ def merge_into_event_time(batch: DataFrame, spec: DatasetSpec, stage_root: str,
     fresh = new_rows(incoming, stored, cols)
     if mode == "append":
         out = distribute_for_write(fresh, parts, files_per_partition) if parts else fresh
-        writer = out.write.mode("append")
+        writer = out.write.mode("append").options(**TASK_COMMIT)
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", max_records_per_file)
         if parts:
