@@ -14,7 +14,7 @@ from gridcraft.jobs.common import (
 from gridcraft.plans import emissions as E
 from gridcraft.session import new_work_dir
 from gridcraft.sources.files import write_locale_csv
-from gridcraft.sources.lake import DatasetSpec
+from gridcraft.sources.lake import DatasetSpec, read_dataset, write_event_time
 from gridcraft.sources.tables import read_table
 
 
@@ -36,12 +36,9 @@ def load_plant_declaration(spark: SparkSession, tables_dir: str) -> DataFrame:
     start(spark)
     clean = _declaration(spark, tables_dir)
     out = new_work_dir(spark, "declaration")
-    spec = DatasetSpec(out, clean.schema, "Year", resolution="NONE")
-    (clean.withColumn("year", F.col("Year").cast("string")).repartition("year")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year").parquet(out))
-    return (spark.read.schema(spec.schema.add("year", "string")).parquet(out)
-            .select(*E.DECLARATION_COLUMNS))
+    spec = DatasetSpec(out, clean.schema, "Year", partition_by=("year",))
+    write_event_time(clean.withColumn("year", F.col("Year").cast("string")), spec)
+    return read_dataset(spark, spec).select(*E.DECLARATION_COLUMNS)
 
 
 _FUEL_CASE = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in E.FUEL_NAMES.items())

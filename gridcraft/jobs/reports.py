@@ -30,9 +30,9 @@ r AS (
     coalesce(sum(CASE WHEN e = 'Vind' AND OFFSHORE = 'Onshore' THEN Qnt / 1000.0 END), 0.0) AS OnshoreWindMWh,
     coalesce(sum(CASE WHEN e = 'Vind' AND OFFSHORE = 'Offshore' THEN Qnt / 1000.0 END), 0.0) AS OffshoreWindMWh,
     coalesce(sum(CASE WHEN e = 'Vandkraft' THEN Qnt / 1000.0 END), 0.0) AS HydroMWh,
-    coalesce(sum(CASE WHEN e NOT IN ('Sol', 'Vind', 'Vandkraft') AND PROD_VRK_TYPE = 'CEN' THEN Qnt / 1000.0 END), 0.0) AS CentralMWh,
-    coalesce(sum(CASE WHEN e NOT IN ('Sol', 'Vind', 'Vandkraft') AND PROD_VRK_TYPE = 'DEC' THEN Qnt / 1000.0 END), 0.0) AS DecentralMWh,
-    coalesce(sum(CASE WHEN e NOT IN ('Sol', 'Vind', 'Vandkraft') AND PROD_VRK_TYPE = 'COM' THEN Qnt / 1000.0 END), 0.0) AS CommercialMWh
+    coalesce(sum(CASE WHEN coalesce(e NOT IN ('Sol', 'Vind', 'Vandkraft'), true) AND PROD_VRK_TYPE = 'CEN' THEN Qnt / 1000.0 END), 0.0) AS CentralMWh,
+    coalesce(sum(CASE WHEN coalesce(e NOT IN ('Sol', 'Vind', 'Vandkraft'), true) AND PROD_VRK_TYPE = 'DEC' THEN Qnt / 1000.0 END), 0.0) AS DecentralMWh,
+    coalesce(sum(CASE WHEN coalesce(e NOT IN ('Sol', 'Vind', 'Vandkraft'), true) AND PROD_VRK_TYPE = 'COM' THEN Qnt / 1000.0 END), 0.0) AS CommercialMWh
   FROM s WHERE HourUTC IS NOT NULL GROUP BY HourUTC
 )
 SELECT * FROM r
@@ -92,8 +92,8 @@ SELECT Month, CURRENT_MERGE_MUNICIPALITY_CODE AS MunicipalityNo,
   coalesce(sum(CASE WHEN e = 'Vind' AND onshore THEN Qnt / 1000.0 END), 0.0) AS OnshoreWindPower,
   coalesce(sum(CASE WHEN e = 'Vind' AND NOT onshore THEN Qnt / 1000.0 END), 0.0) AS OffshoreWindPower,
   coalesce(sum(CASE WHEN e = 'Sol' THEN Qnt / 1000.0 END), 0.0) AS SolarPower,
-  coalesce(sum(CASE WHEN e NOT IN ('Vind', 'Sol') AND cen THEN Qnt / 1000.0 END), 0.0) AS CentralPower,
-  coalesce(sum(CASE WHEN e NOT IN ('Vind', 'Sol') AND NOT cen THEN Qnt / 1000.0 END), 0.0) AS DecentralPower
+  coalesce(sum(CASE WHEN coalesce(e NOT IN ('Vind', 'Sol'), true) AND cen THEN Qnt / 1000.0 END), 0.0) AS CentralPower,
+  coalesce(sum(CASE WHEN coalesce(e NOT IN ('Vind', 'Sol'), true) AND NOT cen THEN Qnt / 1000.0 END), 0.0) AS DecentralPower
 FROM s WHERE Month >= DATE '2023-01-01' AND Month < DATE '2025-01-01'
 GROUP BY 1, 2
 """
