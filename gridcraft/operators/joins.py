@@ -79,3 +79,30 @@ def override_in_interval(value: Column, at: Column, start: Column, stop: Column,
     """``replacement`` when ``start <= at <= stop`` (both ends included), else ``value``."""
     inside = (at >= start) & (at <= stop)
     return F.when(inside, replacement).otherwise(value)
+
+
+#: Years after ``now`` covered by the year table; later dates use its last year.
+YEAR_HORIZON = 100
+
+
+def year_table(years: DataFrame, year_col: str, now_year: int, lookback: int = 5,
+               out_col: str = "DeclarationYear", horizon: int = YEAR_HORIZON) -> DataFrame:
+    """The applicable published year for every calendar year that can have one.
+
+    Calendar years run from ``now_year - lookback + 1`` (earlier years have no
+    candidate) to ``now_year + horizon``, a spine made from the parameters, so
+    the table is built without scanning the periods at all.  Join it with
+    ``attach_year``.
+    """
+    spark = years.sparkSession
+    spine = spark.range(now_year - lookback + 1, now_year + horizon + 1).select(
+        F.col("id").cast("int").alias("_y"))
+    return year_choice(spine, "_y", years, year_col, now_year, lookback, out_col)
+
+
+def attach_year(df: DataFrame, time_col: str, table: DataFrame, now_year: int,
+                how: str = "inner", horizon: int = YEAR_HORIZON) -> DataFrame:
+    """Join each row's year to ``year_table``; years past the horizon use its last
+    year.  The table has at most ``lookback + horizon`` rows and is broadcast."""
+    key = F.least(F.year(F.col(time_col)), F.lit(now_year + horizon))
+    return df.join(F.broadcast(table), key == F.col("_y"), how).drop("_y")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gridcraft.functions.numbers import decimal_comma_number, null_token, strip_prefix
 from gridcraft.functions.rules import recode
 from gridcraft.operators.frames import cell_sum, sum_by
-from gridcraft.operators.joins import broadcast_if_small, year_choice
+from gridcraft.operators.joins import attach_year, broadcast_if_small, year_choice, year_table
 
 #: Fuel group names of the declaration (Danish) and their English names.  Wood
 #: also arrives with a replacement character where the letter æ was lost.
@@ -105,9 +105,8 @@ def readings_with_factors(readings: DataFrame, declaration: DataFrame, now_year:
     distinct years and attached by a broadcast equi-join; the declaration side is
     broadcast only when its row count is checked to be small.
     """
-    best = year_choice(readings.select(F.year("HourUTC").alias("_y")), "_y",
-                       declaration.select("Year"), "Year", now_year, lookback)
-    dated = readings.join(F.broadcast(best), F.year("HourUTC") == F.col("_y"), "inner").drop("_y")
+    best = year_table(declaration.select("Year"), "Year", now_year, lookback)
+    dated = attach_year(readings, "HourUTC", best, now_year, "inner")
     decl = declaration.drop("PriceArea").withColumnRenamed("GSRN", "_dgsrn")
     decl = broadcast_if_small(decl, max_broadcast_rows)
     return (dated.join(decl, (F.col("GSRN") == F.col("_dgsrn"))
@@ -206,10 +205,9 @@ def undeclared_plants(readings: DataFrame, declaration: DataFrame, now_year: int
     Months with no applicable year count all their plants.  ``kWh`` sums the
     month's readings (0 if all null); ``Hours`` counts distinct reading hours.
     """
-    best = year_choice(readings.select(F.year("HourUTC").alias("_y")), "_y",
-                       declaration.select("Year"), "Year", now_year, lookback)
-    dated = (readings.where(F.col("GSRN").isNotNull() & F.col("HourUTC").isNotNull())
-             .join(F.broadcast(best), F.year("HourUTC") == F.col("_y"), "left").drop("_y"))
+    best = year_table(declaration.select("Year"), "Year", now_year, lookback)
+    dated = attach_year(readings.where(F.col("GSRN").isNotNull() & F.col("HourUTC").isNotNull()),
+                        "HourUTC", best, now_year, "left")
     declared = declaration.select(F.col("GSRN").alias("_g"), F.col("Year").alias("_yr")).distinct()
     missing = dated.join(declared, (F.col("GSRN") == F.col("_g"))
                          & (F.col("DeclarationYear") == F.col("_yr")), "left_anti")
@@ -240,12 +238,11 @@ def attach_plant_definitions(readings: DataFrame, assets: DataFrame, declaration
     valid = ((F.col("GSRN") == F.col("_g")) & (F.col("HourUTC") >= F.col("_from"))
              & (F.col("HourUTC") < F.coalesce(F.col("_to"), F.lit("9999-12-31").cast("timestamp"))))
     with_asset = readings.join(versions, valid, "left").drop("_g", "_from", "_to")
-    best = year_choice(readings.select(F.year("HourUTC").alias("_y")), "_y",
-                       declaration.select("Year"), "Year", now_year, lookback)
+    best = year_table(declaration.select("Year"), "Year", now_year, lookback)
     fuels = broadcast_if_small(
         declaration.groupBy(F.col("GSRN").alias("_dg"), F.col("Year").alias("_dy"))
         .agg(F.countDistinct("ProductionType").alias("DeclaredFuels")))
-    return (with_asset.join(F.broadcast(best), F.year("HourUTC") == F.col("_y"), "left")
+    return (attach_year(with_asset, "HourUTC", best, now_year, "left")
             .join(fuels, (F.col("GSRN") == F.col("_dg")) & (F.col("DeclarationYear") == F.col("_dy")), "left")
             .select("GSRN", "HourUTC", "PriceArea", "kWh", "AssetID", "Category", "CapacityKW",
                     "MunicipalityCode",
