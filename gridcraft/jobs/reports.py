@@ -37,8 +37,9 @@ r AS (
 )
 SELECT * FROM r
 UNION ALL
-SELECT NULL, NULL, sum(SolarMWh), sum(OnshoreWindMWh), sum(OffshoreWindMWh), sum(HydroMWh),
-       sum(CentralMWh), sum(DecentralMWh), sum(CommercialMWh) FROM r
+SELECT NULL, NULL, coalesce(sum(SolarMWh), 0.0), coalesce(sum(OnshoreWindMWh), 0.0),
+       coalesce(sum(OffshoreWindMWh), 0.0), coalesce(sum(HydroMWh), 0.0), coalesce(sum(CentralMWh), 0.0),
+       coalesce(sum(DecentralMWh), 0.0), coalesce(sum(CommercialMWh), 0.0) FROM r
 """
 
 
@@ -68,8 +69,9 @@ r AS (
 )
 SELECT * FROM r
 UNION ALL
-SELECT NULL, NULL, sum(SolarMWh), sum(OffshoreWindLt100MW_MWh), sum(OffshoreWindGe100MW_MWh),
-       sum(OnshoreWindMWh), sum(ThermalPowerMWh) FROM r
+SELECT NULL, NULL, coalesce(sum(SolarMWh), 0.0), coalesce(sum(OffshoreWindLt100MW_MWh), 0.0),
+       coalesce(sum(OffshoreWindGe100MW_MWh), 0.0), coalesce(sum(OnshoreWindMWh), 0.0),
+       coalesce(sum(ThermalPowerMWh), 0.0) FROM r
 """
 
 

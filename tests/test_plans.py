@@ -8,6 +8,8 @@ from gridcraft.jobs import auctions, emissions, production, reports, telemetry
 
 
 def _plan(df) -> str:
+    spark = df.sparkSession
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     return df._jdf.queryExecution().executedPlan().toString()
 
 
