@@ -32,3 +32,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(tables_dir, name))
+
+
+def query_tables(spark: SparkSession, sql: str, tables: dict[str, DataFrame],
+                 params: dict | None = None) -> DataFrame:
+    """Run parameterized SQL (``:name`` markers) over DataFrames registered as
+    temporary views under the given names.
+
+    Parameters are bound by Spark, never pasted into the text, and the plan is the
+    same one the DataFrame API would give: filters and columns still reach the
+    scans.
+    """
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql, args=params or {})

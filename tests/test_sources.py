@@ -129,3 +129,15 @@ def test_delete_rewrites_touched_partitions_and_counts(spark):
     assert n == 11 and table.count() == 2
     table, n = delete_range(spark, spec, F.col("Month") < F.lit(date(2023, 3, 1)), _fresh(spark, "stage"))
     assert n == 2 and read_dataset(spark, spec).count() == 0
+
+
+def test_query_tables_binds_parameters_and_prunes(spark):
+    from gridcraft.sources.tables import query_tables
+    flows = read_table(spark, data_dir("sf0.001"), "flow_feed")
+    df = query_tables(spark, "SELECT FOREIGN_CONNECTION, count(*) AS n FROM flows "
+                             "WHERE FOREIGN_PRICE_AREA = :area GROUP BY 1",
+                      {"flows": flows}, {"area": "DK1"})
+    expected = flows.where("FOREIGN_PRICE_AREA = 'DK1'").groupBy("FOREIGN_CONNECTION").count()
+    assert sorted(map(tuple, df.collect())) == sorted(map(tuple, expected.collect()))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "FOREIGN_PRICE_AREA" in plan
