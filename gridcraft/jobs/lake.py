@@ -138,7 +138,7 @@ INGEST_PRODUCTION_SCHEMA = with_text_partitions(schemas.PRODUCTION_FEED, ["arriv
 
 
 def production_to_event_time(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                             max_files_per_trigger: int = 250) -> DataFrame:
+                             max_files_per_trigger: int = 400) -> DataFrame:
     """Land the production feed by arrival day and stream it into the hourly
     event-time table: stored rows stay, new distinct records are added, touched
     hour partitions are staged and replaced."""
