@@ -69,7 +69,7 @@ EXTRACT_TELEMETRY_BY_ID_SQL = "SELECT DISTINCT ID, Timestamp, Tag, Value, Insert
 STREAM_TELEMETRY_SCHEMA = with_text_partitions(schemas.SENSOR_READINGS, ["arrival_day"])
 
 
-def stream_telemetry(spark: SparkSession, out: str, max_files_per_trigger: int = 200) -> int:
+def stream_telemetry(spark: SparkSession, out: str, max_files_per_trigger: int = 400) -> int:
     """Stream the telemetry landed in ``out/stream`` into the hourly event-time
     table ``out/events`` (new records appended to the hours they belong to)."""
     spec = telemetry_spec(f"{out}/events")
