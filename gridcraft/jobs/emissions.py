@@ -36,8 +36,8 @@ def load_plant_declaration(spark: SparkSession, tables_dir: str) -> DataFrame:
     start(spark)
     clean = _declaration(spark, tables_dir)
     out = new_work_dir(spark, "declaration")
-    spec = DatasetSpec(out, clean.schema, "Year", partition_by=("year",))
-    write_event_time(clean.withColumn("year", F.col("Year").cast("string")), spec)
+    spec = DatasetSpec(out, clean.schema, "Year", partition_by=("declaration_year",))
+    write_event_time(clean.withColumn("declaration_year", F.col("Year").cast("string")), spec)
     return read_dataset(spark, spec).select(*E.DECLARATION_COLUMNS)
 
 
