@@ -54,7 +54,7 @@ def reading_counts_by_day(spark: SparkSession, tables_dir: str,
 
 READING_COUNTS_BY_DAY_SQL = """
 WITH d AS (SELECT unnest(generate_series(DATE '2023-01-01', DATE '2024-12-31', INTERVAL 1 DAY))::DATE AS Day),
-c AS (SELECT CAST(Timestamp AS DATE) AS Day, count(*) AS Rows, count(DISTINCT Tag) AS Tags
+c AS (SELECT CAST(Timestamp AT TIME ZONE 'UTC' AS DATE) AS Day, count(*) AS Rows, count(DISTINCT Tag) AS Tags
       FROM sensor_readings GROUP BY 1)
 SELECT d.Day, coalesce(c.Rows, 0) AS Rows, coalesce(c.Tags, 0) AS Tags FROM d LEFT JOIN c USING (Day)
 """
@@ -80,7 +80,7 @@ def telemetry_lateness_by_day(spark: SparkSession, tables_dir: str) -> DataFrame
 
 TELEMETRY_LATENESS_BY_DAY_SQL = """
 WITH r AS (SELECT DISTINCT ID, Timestamp, Inserted FROM sensor_readings),
-l AS (SELECT CAST(Timestamp AS DATE) AS Day, epoch_us(Inserted) - epoch_us(Timestamp) AS lag FROM r)
+l AS (SELECT CAST(Timestamp AT TIME ZONE 'UTC' AS DATE) AS Day, epoch_us(Inserted) - epoch_us(Timestamp) AS lag FROM r)
 SELECT Day, count(*) AS Readings, count(*) FILTER (WHERE lag > 3600000000) AS LateHour,
        count(*) FILTER (WHERE lag > 86400000000) AS LateDay,
        CAST(floor(max(lag) / 1000000) AS BIGINT) AS MaxLagSeconds
