@@ -182,12 +182,14 @@ def merge_into_event_time(batch: DataFrame, spec: DatasetSpec, stage_root: str,
     Stored rows stay; each distinct batch record not stored yet is added once.
     Only partitions the batch touches are read and written.
 
-    ``mode='rewrite'`` stages every touched partition (stored rows plus new rows) in
-    ``stage_root`` and then replaces those partitions, compacting them.
+    ``mode='rewrite'`` stages every partition that gains a record (its stored rows
+    plus the new rows) in ``stage_root`` and then replaces those partitions,
+    compacting them; partitions the batch touches without adding anything are
+    left alone.
     ``mode='append'`` writes only the new rows as new files; a crash part-way is
     repaired by the next run of the same batch, which adds only what is missing.
 
-    Returns the number of touched partitions (-1 when the table was created).
+    Returns the number of partitions written (-1 when the table was created).
     """
     spark = batch.sparkSession
     parts = spec.partition_cols
@@ -214,13 +216,22 @@ def merge_into_event_time(batch: DataFrame, spec: DatasetSpec, stage_root: str,
             writer = writer.partitionBy(*parts)
         writer.parquet(spec.path)
         return len(touched)
+    # Only partitions that gain a record are rewritten: a replayed or re-sent
+    # batch finds nothing new and writes nothing.
+    gaining = touched_partitions(fresh, parts) if parts else ([()] if not fresh.isEmpty() else [])
+    if not gaining:
+        return 0
+    if parts:
+        keys = _key_list(gaining)
+        stored = stored.where(_partition_filter(parts, keys))
+        fresh = fresh.where(_partition_filter(parts, keys))
     stage = f"{stage_root.rstrip('/')}/stage-{uuid.uuid4().hex[:12]}"
     stage_spec = DatasetSpec(stage, spec.schema, spec.time_col, spec.resolution, spec.partition_by)
     write_event_time(stored.unionByName(fresh), stage_spec, files_per_partition,
                      max_records_per_file)
     write_event_time(read_dataset(spark, stage_spec), spec, files_per_partition,
                      max_records_per_file)
-    return len(touched)
+    return len(gaining)
 
 
 def delete_range(spark: SparkSession, spec: DatasetSpec, condition: Column,

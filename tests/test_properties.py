@@ -125,3 +125,16 @@ def test_area_sums_equal_fuel_sums(spark):
     pe = emissions.plant_emissions(spark, data_dir("sf0.001")).toPandas()
     direct = pe.groupby(["HourUTC", "PriceArea"], as_index=False)[["Ellev", "CO2125"]].sum(min_count=0)
     assert_same_rows(by_area, direct, rtol=1e-9)
+
+
+def test_replayed_batch_rewrites_nothing(spark):
+    rows = _small_readings(spark)
+    spec = lake.telemetry_spec(_fresh(spark, "replay"))
+    assert merge_into_event_time(spec.with_partitions(rows), spec, _fresh(spark, "stage")) == -1
+    assert merge_into_event_time(spec.with_partitions(rows), spec, _fresh(spark, "stage")) == 0
+    one_new = spark.createDataFrame(
+        [(9_000_000_009, datetime(2023, 5, 1, 10, 30, tzinfo=UTC), "T.Y", 3.0, datetime(2023, 6, 1, tzinfo=UTC))],
+        schemas.SENSOR_READINGS)
+    assert merge_into_event_time(spec.with_partitions(rows.unionByName(one_new)), spec,
+                                 _fresh(spark, "stage")) == 1
+    assert read_dataset(spark, spec).count() == rows.distinct().count() + 1
