@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcraft.llm import byte_bpe, decontamination, simhash_dedup, substring_dedup
+from gridcraft.llm import byte_bpe, decontamination, quality_rules, simhash_dedup, substring_dedup
 from gridcraft.sources.tables import read_table
 
 
@@ -53,3 +53,10 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
     return kept.select("doc_id", "n_words", "n_removed",
                        F.sha2(F.coalesce(F.array_join(words, " "), F.lit("")), 256).alias("kept_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with their quality counts and whether the rules keep them."""
+    judged = quality_rules.judge(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+    return judged.select("doc_id", *[f"counts.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
+                         "base_failed", "kept")
