@@ -178,7 +178,7 @@ class ByteBpe:
 
 
 @lru_cache(maxsize=2)
-def _codec(spec: str) -> ByteBpe:
+def codec_of(spec: str) -> ByteBpe:
     return ByteBpe(spec)
 
 
@@ -192,7 +192,7 @@ def encode(text: Column, vocabulary: Broadcast) -> Column:
     """Token ids of ``text`` as binary, four little-endian bytes each."""
     @F.arrow_udf("binary")
     def token_ids(texts: pa.Array) -> pa.Array:
-        codec = _codec(vocabulary.value)
+        codec = codec_of(vocabulary.value)
         return pa.array([codec.encode(t or "") for t in texts.to_pylist()], pa.binary())
 
     return token_ids(text)
@@ -202,7 +202,7 @@ def decode(ids: Column, vocabulary: Broadcast) -> Column:
     """Text of token ids as :func:`encode` writes them."""
     @F.arrow_udf("string")
     def text(ids: pa.Array) -> pa.Array:
-        codec = _codec(vocabulary.value)
+        codec = codec_of(vocabulary.value)
         return pa.array([codec.decode(i or b"") for i in ids.to_pylist()], pa.string())
 
     return text(ids)

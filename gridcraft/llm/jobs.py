@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcraft.llm import byte_bpe, decontamination, quality_rules, simhash_dedup, substring_dedup
+from gridcraft.llm import byte_bpe, decontamination, html_content, quality_rules, simhash_dedup, substring_dedup, training_order, unigram_counts
+from gridcraft.session import new_work_dir
 from gridcraft.sources.tables import read_table
 
 
@@ -60,3 +61,25 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = quality_rules.judge(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
     return judged.select("doc_id", *[f"counts.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
                          "base_failed", "kept")
+
+
+def unigram_token_counts(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Documents with their length in pieces of a unigram vocabulary."""
+    pieces = unigram_counts.load_pieces(spark, vocabulary or vocabulary_path("piece_bpe_32k.model"))
+    counted = read_table(spark, tables_dir, "documents").select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"), unigram_counts.token_count(F.col("text"), pieces).alias("found"))
+    return counted.select("doc_id", "n_bytes", "found.n_tokens", "found.score")
+
+
+def training_shards(spark: SparkSession, tables_dir: str, vocabulary: str | None = None, key: str = "epoch-0") -> DataFrame:
+    """All documents as token shards in a shuffled training order, one row per sequence."""
+    tokens = byte_bpe.load_vocabulary(spark, vocabulary or vocabulary_path("byte_bpe_50k.json"))
+    end = byte_bpe.codec_of(tokens.value).special["<|endoftext|>"]
+    return training_order.write_in_training_order(read_table(spark, tables_dir, "documents"), tokens, end,
+                                                  new_work_dir(spark, "training-order"), key)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return (read_table(spark, tables_dir, "pages").select("page_id", "url", html_content.extract(F.col("html")).alias("text"))
+            .withColumn("n_chars", F.length("text").cast("bigint")))
