@@ -4,12 +4,14 @@ whole published table and returns one row per document or page."""
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcraft.llm import byte_bpe, decontamination, html_content, quality_rules, simhash_dedup, substring_dedup, training_order, unigram_counts
-from gridcraft.session import new_work_dir
+from gridcraft.jobs.common import REPORT_NOW
+from gridcraft.llm import byte_bpe, decontamination, html_content, quality_rules, simhash_dedup, substring_dedup, training_order, unigram_counts, warc
+from gridcraft.session import new_work_dir, use_utc
 from gridcraft.sources.tables import read_table
 
 
@@ -83,3 +85,14 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     return (read_table(spark, tables_dir, "pages").select("page_id", "url", html_content.extract(F.col("html")).alias("text"))
             .withColumn("n_chars", F.length("text").cast("bigint")))
+
+
+def page_archives(spark: SparkSession, tables_dir: str, captured_at: datetime = REPORT_NOW) -> DataFrame:
+    """All pages written to WARC archives, indexed by URL and time, and read back."""
+    use_utc(spark)
+    folder, runs = new_work_dir(spark, "archives"), new_work_dir(spark, "index-runs")
+    warc.write_archives(read_table(spark, tables_dir, "pages"), folder, captured_at).write.parquet(runs)
+    captures = warc.merge_index(spark.read.parquet(runs))
+    return (warc.read_archives(captures, folder)
+            .select("record.page_id", "record.payload_bytes", "record.payload_digest", "record.record_type", "record.refers_to",
+                    "url_key", "captured_at", "index_part", "position", "archive", "byte_offset"))
