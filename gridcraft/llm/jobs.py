@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcraft.jobs.common import REPORT_NOW
-from gridcraft.llm import byte_bpe, decontamination, html_content, quality_rules, simhash_dedup, substring_dedup, training_order, unigram_counts, warc
+from gridcraft.llm import byte_bpe, context_mixing, decontamination, html_content, quality_rules, simhash_dedup, substring_dedup, training_order, unigram_counts, warc
 from gridcraft.session import new_work_dir, use_utc
 from gridcraft.sources.tables import read_table
 
@@ -42,19 +42,20 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str, vocabulary: str | None
     return encoded_digests(read_table(spark, tables_dir, "documents"), vocabulary)
 
 
-def encoded_digests(documents: DataFrame, vocabulary: str | None = None) -> DataFrame:
+def encoded_digests(documents: DataFrame, vocabulary: str | None = None, keep_ids: bool = False) -> DataFrame:
+    """Number and digest of each document's tokens, and the digest of what they decode to."""
     tokens = byte_bpe.load_vocabulary(documents.sparkSession, vocabulary or vocabulary_path("byte_bpe_50k.json"))
     return (documents.select("doc_id", byte_bpe.encode(F.col("text"), tokens).alias("ids"))
             .select("doc_id", "ids", byte_bpe.decode(F.col("ids"), tokens).alias("decoded"))
             .select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
-                    F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")))
+                    F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"), *["ids"] * keep_ids))
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the passages of 20 words or more that occur earlier."""
-    kept = substring_dedup.remove_repeats(read_table(spark, tables_dir, "documents"))
-    words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    return kept.select("doc_id", "n_words", "n_removed",
+    kept = substring_dedup.remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    words = F.filter(F.split("document.text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    return kept.select("document.doc_id", "n_words", "n_removed",
                        F.sha2(F.coalesce(F.array_join(words, " "), F.lit("")), 256).alias("kept_sha256"))
 
 
@@ -96,3 +97,9 @@ def page_archives(spark: SparkSession, tables_dir: str, captured_at: datetime =
     return (warc.read_archives(captures, folder)
             .select("record.page_id", "record.payload_bytes", "record.payload_digest", "record.record_type", "record.refers_to",
                     "url_key", "captured_at", "index_part", "position", "archive", "byte_offset"))
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents scored by models that nine tenths of them train."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return context_mixing.score(read_table(spark, tables_dir, "documents"), held_out)

@@ -156,3 +156,20 @@ def stored_cutoffs(counted: DataFrame, labels: DataFrame, id_column: str, qualit
     path = new_work_dir(counted.sparkSession, "cutoffs")
     choose_cutoffs(labelled, risk=risk, error=error).coalesce(1).write.parquet(path)
     return counted.sparkSession.read.parquet(path)
+
+
+def keep_good(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text",
+              stratum: str = "lang", quality: str = "quality", risk: float = RISK, error: float = ERROR) -> DataFrame:
+    """The documents that pass, with all their columns.
+
+    Documents are written once with their counts, so the cutoffs need no second look at the
+    texts and no join moves them.
+    """
+    spark = documents.sparkSession
+    staged = new_work_dir(spark, "counted-documents")
+    documents.select(F.struct("*").alias("document"), F.col(id_column).alias(id_column), F.col(stratum).alias("stratum"),
+                     text_counts(F.col(text)).alias("counts")).write.parquet(staged)
+    counted = spark.read.parquet(staged)
+    cutoffs = stored_cutoffs(counted.drop("document"), labels, id_column, quality, risk, error)
+    return (counted.join(cutoffs, counted["stratum"].eqNullSafe(cutoffs["stratum"]), "left")
+            .where(passes(F.col("counts"), F.col("cutoffs"))).select("document.*"))

@@ -211,15 +211,17 @@ def _without(text: Column, ranges: Column) -> Column:
 
 def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text: str = "text",
                    window: int = WINDOW_WORDS) -> DataFrame:
-    """``id_column``, ``text`` without its repeated passages, ``n_words`` and ``n_removed``.
+    """The struct ``document`` with the columns of ``documents``, its ``text`` without
+    repeated passages, and how many words it had (``n_words``) and lost (``n_removed``).
 
     White space after removed words goes with them; the rest of the layout stays.
     """
     spark = documents.sparkSession
     texts = documents.select(F.coalesce(F.col(id_column).cast("bigint"), F.lit(NO_ID)).alias("doc"),
-                             F.hash(F.col(text)).alias("tag"), F.col(text).alias("text"))
+                             F.hash(F.col(text)).alias("tag"), F.col(text).alias("text"),
+                             F.struct(*[F.col(c) for c in documents.columns if c != text]).alias("rest"))
     staged = new_work_dir(spark, "repeats")
-    _find_repeats(texts, lambda words, row, size: _blocks(words, size), window).write.parquet(staged)
+    _find_repeats(texts.drop("rest"), lambda words, row, size: _blocks(words, size), window).write.parquet(staged)
     ranges = spark.read.schema(RANGES).parquet(staged)
 
     keys = ["doc", "tag"]
@@ -228,5 +230,6 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text: str =
     repeats = (ranges.where("not border").unionByName(exact.where("not border"))
                .groupBy(*keys).agg(F.collect_list(F.struct("start", "stop")).alias("ranges")))
     return (texts.join(repeats, keys, "left")
-            .select(F.nullif("doc", F.lit(NO_ID)).alias(id_column), _without(F.col("text"), F.col("ranges")).alias("cut"))
-            .select(id_column, "cut.text", "cut.n_words", "cut.n_removed"))
+            .select("rest", _without(F.col("text"), F.col("ranges")).alias("cut"))
+            .select(F.struct(*[F.col("cut.text").alias(c) if c == text else F.col("rest")[c].alias(c)
+                               for c in documents.columns]).alias("document"), "cut.n_words", "cut.n_removed"))
