@@ -16,6 +16,7 @@ from __future__ import annotations
 import codecs
 import json
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -30,12 +31,19 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Encoded words that one Python worker remembers before it starts afresh.
 CACHED_WORDS = 300_000
+#: Texts whose new words are encoded together.
+TEXTS_AT_A_TIME = 500
+#: Longest piece that is merged side by side with others; longer ones are streamed.
+SHORT_PIECE = 64
 #: Rank of a pair that never merges.
 NO_MERGE = 1 << 60
 #: Tokens decoded at a time.
 DECODE_BLOCK = 65_536
 
 
+_SAFE_BORDER = regex.compile(r"(?<=\S)(?= \S)")
+
+
 def byte_signs() -> list[str]:
     """The printable sign that stands for each byte in a byte-level vocabulary file.
 
@@ -47,28 +55,6 @@ def byte_signs() -> list[str]:
     return [chr(b if b in printable else next(spare)) for b in range(256)]
 
 
-class _WordBorder(Exception):
-    """A blank beside other white space is no certain border between words."""
-
-
-class _Words(dict):
-    """Token ids of ``" " + word``, encoded at first sight."""
-
-    def __init__(self, codec: "ByteBpe"):
-        super().__init__()
-        self.codec = codec
-
-    def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace() or word[-1].isspace():
-            raise _WordBorder
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        ids = self.codec.encode_pieces(" " + word)
-        if len(word) < 100:
-            self[word] = ids
-        return ids
-
-
 class ByteBpe:
     """Encoder and decoder of one byte-level BPE vocabulary (``tokenizer.json`` text)."""
 
@@ -83,15 +69,17 @@ class ByteBpe:
         self.id_bytes = {model["vocab"][t]: b for t, b in as_bytes.items()} | {i: t.encode() for t, i in self.special.items()}
         one_byte = {b[0]: model["vocab"][t] for t, b in as_bytes.items() if len(b) == 1}
         self.byte_ids = [one_byte[b] for b in range(256)]
-        self.id_code = {i: i.to_bytes(4, "little") for i in self.id_bytes}
         pairs = [pair if isinstance(pair, list) else pair.split(" ") for pair in model["merges"]]
         self.ranks = {(model["vocab"][left], model["vocab"][right]): rank for rank, (left, right) in enumerate(pairs)}
         self.merged = [model["vocab"][left + right] for left, right in pairs]
         self.lookahead = self._sufficient_lookahead()
         self.pieces = regex.compile(SPLIT_PATTERN)
         self.specials = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        self.words = _Words(self)
-        self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes | None] = {}
+        self.known_pieces: dict[str, bytes] = {}
+        order = sorted((left << 32 | right, rank) for (left, right), rank in self.ranks.items())
+        self.pair_keys, self.pair_ranks = np.array([*order, (1 << 62, 0)], np.int64).T.copy()
+        self.merged_ids = np.array(self.merged, np.int64)
 
     def _sufficient_lookahead(self) -> int:
         """Bytes before the end of the known text within which token borders can move.
@@ -135,39 +123,82 @@ class ByteBpe:
                 yield token
         yield from self._merge(data[start:])
 
-    def encode_pieces(self, text: str) -> bytes:
-        """Ids of text without special tokens, each as four little-endian bytes."""
-        out, known = [], self.known
-        for piece in self.pieces.findall(text):
-            ids = known.get(piece)
-            if ids is None:
-                ids = b"".join([self.id_code[i] for i in self.stream(piece.encode())])
-                if len(piece) < 100:
-                    if len(known) >= CACHED_WORDS:
-                        known.clear()
-                    known[piece] = ids
-            out.append(ids)
-        return b"".join(out)
-
-    def _encode_plain(self, text: str) -> bytes:
-        if not text:
-            return b""
-        first, *rest = text.split(" ")
-        try:
-            if rest and (not first or first[-1].isspace()):
-                raise _WordBorder
-            words = self.words
-            return self.encode_pieces(first) + b"".join([words[w] for w in rest])
-        except _WordBorder:
-            return self.encode_pieces(text)
+    def _merge_side_by_side(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of many short pieces: each step merges the lowest-ranked pair of every piece."""
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        ids = np.array(self.byte_ids, np.int64)[np.frombuffer(b"".join(pieces), np.uint8)]
+        owner = np.repeat(np.arange(len(pieces)), sizes)
+        done: list[tuple[np.ndarray, np.ndarray]] = []
+        while len(ids):
+            keys = ids[:-1] << 32 | ids[1:]
+            at = np.searchsorted(self.pair_keys, keys)
+            ranks = np.where((self.pair_keys[at] == keys) & (owner[:-1] == owner[1:]), self.pair_ranks[at], len(self.merged))
+            best = np.full(len(pieces), len(self.merged))
+            np.minimum.at(best, owner[:-1], ranks)
+            active = best[owner] < len(self.merged)
+            chosen = np.append(active[:-1] & (ranks == best[owner[:-1]]), False)
+            # In a run of overlapping equal pairs, every other one merges, from the left.
+            place = np.arange(len(ids))
+            run = place - np.maximum.accumulate(np.where(chosen, 0, place + 1))
+            chosen &= run % 2 == 0
+            ids[chosen] = self.merged_ids[best[owner[chosen]]]
+            done.append((owner[~active], ids[~active]))
+            active[1:] &= ~chosen[:-1]
+            ids, owner = ids[active], owner[active]
+        owner, ids = (np.concatenate(part) for part in zip(*done))
+        order = np.argsort(owner, kind="stable")
+        data, ends = ids[order].astype("<u4").tobytes(), (4 * np.cumsum(np.bincount(owner, minlength=len(pieces)))).tolist()
+        return [data[start:end] for start, end in zip([0, *ends], ends)]
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of stretches of text without special tokens."""
+        split, known = [self.pieces.findall(word) for word in words], self.known_pieces
+        if len(known) > CACHED_WORDS:
+            known.clear()
+        new = {piece for pieces in split for piece in pieces if piece not in known}
+        short = [piece for piece in new if len(piece) <= SHORT_PIECE]
+        if short:
+            known.update(zip(short, self._merge_side_by_side([piece.encode() for piece in short])))
+        for piece in new.difference(short):
+            known[piece] = np.fromiter(self.stream(piece.encode()), "<u4").tobytes()
+        return [b"".join([known[piece] for piece in pieces]) for pieces in split]
+
+    def _learn(self, keys: set[str]) -> None:
+        """Remember the ids of ``" " + key``, or of a text's first word if the key ends in a
+        blank.  A blank beside other white space is no certain border between pieces; such
+        keys have no ids of their own."""
+        sure = [k for k in keys if (w := k.rstrip(" ")) and not w[-1].isspace() and (k != w or not w[0].isspace())]
+        self.words.update(dict.fromkeys(keys))
+        self.words.update(zip(sure, self.encode_words([k[:-1] if k[-1] == " " else " " + k for k in sure])))
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Ids of whole texts, each id as four little-endian bytes.  The strings of special
+        tokens become those tokens."""
+        out: list[bytes] = []
+        for start in range(0, len(texts), TEXTS_AT_A_TIME):
+            some = texts[start:start + TEXTS_AT_A_TIME]
+            if len(self.words) > CACHED_WORDS:
+                self.words.clear()
+            known, split = self.words, [text.split(" ") for text in some]
+            for words in split:
+                words[0] += " "
+            self._learn({w for words in split for w in words if w not in known})
+            for text, words in zip(some, split):
+                ids = [known[w] for w in words]
+                if None in ids or any(s in text for s in self.special):
+                    ids = self._encode_with_care(text)
+                out.append(b"".join(ids))
+        return out
+
+    def _encode_with_care(self, text: str) -> Iterator[bytes]:
+        for part in self.specials.split(text) if self.special else [text]:
+            if part in self.special:
+                yield self.special[part].to_bytes(4, "little")
+            else:
+                yield from self.encode_words(_SAFE_BORDER.split(part))
 
     def encode(self, text: str) -> bytes:
-        """Ids of a whole text, each as four little-endian bytes.  The strings of
-        special tokens become those tokens."""
-        if self.specials is None or not any(s in text for s in self.special):
-            return self._encode_plain(text)
-        return b"".join(self.special[part].to_bytes(4, "little") if part in self.special else self._encode_plain(part)
-                        for part in self.specials.split(text))
+        return self.encode_all([text])[0]
 
     def decode(self, ids: bytes) -> str:
         """Text of token ids; bytes that form no character become U+FFFD."""
@@ -193,7 +224,7 @@ def encode(text: Column, vocabulary: Broadcast) -> Column:
     @F.arrow_udf("binary")
     def token_ids(texts: pa.Array) -> pa.Array:
         codec = codec_of(vocabulary.value)
-        return pa.array([codec.encode(t or "") for t in texts.to_pylist()], pa.binary())
+        return pa.array(codec.encode_all([t or "" for t in texts.to_pylist()]), pa.binary())
 
     return token_ids(text)
 

@@ -30,7 +30,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcraft.llm.byte_bpe import SPLIT_PATTERN, ByteBpe
+from gridcraft.llm.byte_bpe import SPLIT_PATTERN, TEXTS_AT_A_TIME, ByteBpe
 
 SEQUENCE_TOKENS = 1024
 SHARD_SEQUENCES = 16_384
@@ -46,8 +46,8 @@ class LibraryBpe(ByteBpe):
         ranks = {data: i for i, data in self.id_bytes.items() if i not in self.special.values()}
         self.library = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    def encode_pieces(self, text: str) -> bytes:
-        return np.array(self.library.encode_ordinary(text), "<u4").tobytes()
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        return [np.array(self.library.encode_ordinary(word), "<u4").tobytes() for word in words]
 
 
 @lru_cache(maxsize=2)
@@ -82,9 +82,11 @@ class SlotOrder:
 def _token_batches(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, end: int) -> Iterator[np.ndarray]:
     codec, stop = _codec(vocabulary.value), np.array([end], CODE)
     for batch in batches:
-        for text in batch.column(0).to_pylist():
-            yield np.frombuffer(codec.encode(text or ""), "<u4").astype(CODE)
-            yield stop
+        texts = [text or "" for text in batch.column(0).to_pylist()]
+        for start in range(0, len(texts), TEXTS_AT_A_TIME):
+            for ids in codec.encode_all(texts[start:start + TEXTS_AT_A_TIME]):
+                yield np.frombuffer(ids, "<u4").astype(CODE)
+                yield stop
 
 
 def _sequences(tokens: Iterator[np.ndarray], length: int, end: int, block: int = 256) -> Iterator[np.ndarray]:
