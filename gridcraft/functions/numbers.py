@@ -10,14 +10,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: A plain number: sign, digits with at most one point or comma, exponent.
+PLAIN_NUMBER = r"^\s*[+-]?([0-9]+([.,][0-9]*)?|[.,][0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def decimal_comma_number(c: Column | str) -> Column:
     """Text with a decimal comma or point to double; anything else gives null."""
-    return F.regexp_replace(_col(c), ",", ".").try_cast("double")
+    return to_number(F.when(_col(c).rlike(PLAIN_NUMBER), F.regexp_replace(_col(c), ",", ".")))
 
 
 def to_number(c: Column | str, strict: bool = False) -> Column:
-    """Text to double.  Lenient mode gives null for bad text; strict mode raises."""
-    return _col(c).cast("double") if strict else _col(c).try_cast("double")
+    """Text to double.  Lenient mode gives null for all but plain numbers, so also for
+    ``NaN``, ``Infinity`` and ``1d``; strict mode raises."""
+    text = _col(c).cast("string")
+    return _col(c).cast("double") if strict else F.when(text.rlike(PLAIN_NUMBER), text).try_cast("double")
 
 
 def round_half_even(c: Column | str, places: int = 2) -> Column:

@@ -6,7 +6,7 @@ the session zone is UTC (see ``gridcraft.session.use_utc``).
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -155,8 +155,25 @@ def partition_key_text(resolution: str = "HOUR") -> Column:
     return F.concat(*parts)
 
 
+def as_utc(t: datetime) -> datetime:
+    """The same instant in UTC; a time without a zone is taken as UTC, whatever zone the
+    machine is in."""
+    return t.replace(tzinfo=timezone.utc) if t.tzinfo is None else t.astimezone(timezone.utc)
+
+
 def time_key_text(t: datetime, resolution: str = "HOUR") -> str:
     """The partition key text of a Python time (UTC), matching ``partition_key_text``."""
     fmt = {"YEAR": "%Y", "MONTH": "%Y-%m", "DAY": "%Y-%m-%d", "HOUR": "%Y-%m-%d %H",
            "MINUTE": "%Y-%m-%d %H:%M"}[resolution.upper()]
-    return t.strftime(fmt)
+    return as_utc(t).strftime(fmt)
+
+
+def backfill_days(now: datetime, lag_days: int = 8, span_days: int = 3, start: date | None = None,
+                  end: date | None = None) -> list[date]:
+    """The UTC days to reload: from ``start``, or ``lag_days + span_days`` before ``now``, up
+    to, not including, ``end``, which is at most ``lag_days`` before ``now``."""
+    today = as_utc(now).date()
+    last = today - timedelta(days=lag_days)
+    last = last if end is None else min(last, end)
+    first = start or today - timedelta(days=lag_days + span_days)
+    return [first + timedelta(days=i) for i in range((last - first).days)]

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcraft.functions.timefmt import month_spine
+from gridcraft.functions.timefmt import as_utc
 from gridcraft.jobs.common import (
     HISTORY_START, PRODUCTION_EVENTS_SQL, REPORT_NOW, production_events, start,
 )
 from gridcraft.plans import emissions as E
+from gridcraft.plans import production
 from gridcraft.session import new_work_dir
 from gridcraft.sources.files import write_locale_csv
 from gridcraft.sources.lake import DatasetSpec, read_dataset, write_event_time
@@ -215,15 +217,16 @@ def emission_declaration_monthly(spark: SparkSession, tables_dir: str,
     """The scheduled declaration job: every closed month since ``first_month``.
 
     Each run rebuilds all closed months (so revised feed rows and declarations take
-    effect) and replaces their month partitions.  Outputs, each partitioned by
+    effect) and replaces the outputs whole, so a month without rows disappears.  Outputs, each partitioned by
     month: the plant emissions (all 15 measures), the production allocation, the
     per-fuel declaration with solar and hydro, and the declaration as semicolon
     CSV with decimal commas.  Returns the declaration table read back.
     """
     start(spark)
     out = out_dir or new_work_dir(spark, "emission-declaration")
-    lo = datetime(first_month.year, first_month.month, 1)
-    hi = datetime(now.year, now.month, 1)
+    now = as_utc(now)
+    lo = as_utc(datetime(first_month.year, first_month.month, 1))
+    hi = as_utc(datetime(now.year, now.month, 1))
 
     def in_months(df: DataFrame) -> DataFrame:
         return df.where((F.col("HourUTC") >= F.lit(lo)) & (F.col("HourUTC") < F.lit(hi)))
@@ -232,24 +235,24 @@ def emission_declaration_monthly(spark: SparkSession, tables_dir: str,
     joined = in_months(_joined(spark, tables_dir, now))
     emissions = E.plant_emissions(joined).withColumn("period", period)
     em_spec = DatasetSpec(f"{out}/plant_emissions", emissions.drop("period").schema, "HourUTC", "NONE")
-    (emissions.repartition("period").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(em_spec.path))
+    (emissions.hint("rebalance", "period").write.mode("overwrite")
+     .partitionBy("period").parquet(em_spec.path))
     # Later outputs read the written emissions: one pass over the feed and join.
     stored = spark.read.schema(emissions.schema).parquet(em_spec.path)
     allocation = (stored.select("HourUTC", "PriceArea", "GSRN", "ProductionType",
                                 F.col("Ellev").alias("Production_MWh"), "period")
                   .withColumn("Version", F.lit("")).withColumn("HeatPowerAllocation", F.lit("Grid"))
                   .withColumn("FuelAllocationMethod", F.lit("Total")))
-    (allocation.select(*E.ALLOCATION_COLUMNS, "period").repartition("period").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("period")
+    (allocation.select(*E.ALLOCATION_COLUMNS, "period").hint("rebalance", "period").write.mode("overwrite")
+     .partitionBy("period")
      .parquet(f"{out}/production_allocation"))
     by_fuel = E.emissions_by_fuel(stored.drop("period"))
     renewables = in_months(E.renewables_by_hour(production_events(spark, tables_dir)))
     declaration = (E.production_declaration(by_fuel, renewables)
                    .withColumn("Month", F.trunc(F.to_date("HourUTC"), "month"))
                    .withColumn("period", period))
-    (declaration.repartition("period").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("period")
+    (declaration.hint("rebalance", "period").write.mode("overwrite")
+     .partitionBy("period")
      .parquet(f"{out}/production_declaration"))
     written = spark.read.schema(declaration.schema).parquet(f"{out}/production_declaration")
     write_locale_csv(written, f"{out}/production_declaration_csv", partition_cols=["period"])
@@ -270,3 +273,11 @@ def attach_plant_definitions(spark: SparkSession, tables_dir: str, now: datetime
     readings = E.plant_readings(production_events(spark, tables_dir))
     return E.attach_plant_definitions(readings, read_table(spark, tables_dir, "assets"),
                                       _declaration(spark, tables_dir), now.year)
+
+
+def co2_intensity_monthly(spark: SparkSession, tables_dir: str, now: datetime = REPORT_NOW) -> DataFrame:
+    """The declaration's headline figure: grams of CO2 per produced kWh, by month and area."""
+    events = production_events(spark, tables_dir)
+    return production.co2_intensity_monthly(emissions_by_area(spark, tables_dir, now), [
+        (production.solar_production(events), ["Solar"]), (production.hydro_production(events), ["Hydro"]),
+        (production.wind_production(events), ["Offshore", "Onshore"])])

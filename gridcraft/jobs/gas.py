@@ -99,3 +99,24 @@ SELECT GASMONTH, POINT_ID, coalesce(sum(Q) FILTER (WHERE DIRECTION = 'ENTRY'), 0
        count(DISTINCT GASDAY) AS Days
 FROM l GROUP BY 1, 2
 """
+
+
+def gas_allocation_changes(spark: SparkSession, tables_dir: str,
+                           since: datetime = datetime(2023, 4, 15, tzinfo=timezone.utc),
+                           until: datetime = datetime(2023, 5, 15, tzinfo=timezone.utc)) -> DataFrame:
+    """Gas allocations to publish again: new or revised since the last publication."""
+    start(spark)
+    return G.allocation_changes(read_table(spark, tables_dir, "gas_allocations"), since, until)
+
+
+GAS_ALLOCATION_CHANGES_SQL = """
+WITH old AS (SELECT POINT_ID, GASDAY, arg_max(struct_pack(q := QUANTITY_KWH), (REV_DATE, DIRECTION, GASMONTH, QUANTITY_KWH IS NOT NULL, QUANTITY_KWH)) AS v
+  FROM gas_allocations WHERE REV_DATE <= TIMESTAMPTZ '2023-04-15 00:00:00+00' GROUP BY ALL),
+new AS (SELECT POINT_ID, GASDAY, max(REV_DATE) AS REV_DATE,
+  arg_max(struct_pack(q := QUANTITY_KWH), (REV_DATE, DIRECTION, GASMONTH, QUANTITY_KWH IS NOT NULL, QUANTITY_KWH)) AS v
+  FROM gas_allocations WHERE REV_DATE <= TIMESTAMPTZ '2023-05-15 00:00:00+00' GROUP BY ALL)
+SELECT new.POINT_ID, new.GASDAY, CASE WHEN old.v IS NULL THEN 'new' ELSE 'revised' END AS Change,
+  old.v.q AS OldKWh, new.v.q AS NewKWh, new.REV_DATE
+FROM new LEFT JOIN old USING (POINT_ID, GASDAY)
+WHERE old.v IS NULL OR old.v.q IS DISTINCT FROM new.v.q
+"""

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridcraft import schemas
-from gridcraft.functions.timefmt import FEED_HOUR_FORMAT, parse_time, partition_texts
+from gridcraft.functions.numbers import to_number
+from gridcraft.functions.timefmt import FEED_HOUR_FORMAT, backfill_days, parse_time, partition_texts
 from gridcraft.jobs.common import FLOWS_SQL, REPORT_NOW, production_events, start
 from gridcraft.jobs.emissions import _joined
 from gridcraft.jobs.reports import MUNICIPALITY_MONTH_REPORT_SQL
@@ -46,11 +47,11 @@ INGEST_TELEMETRY_SCHEMA = with_text_partitions(schemas.SENSOR_READINGS, ["arriva
 
 def land_telemetry(spark: SparkSession, source: DataFrame, out: str, start_cursor: int = 0,
                    id_range: int = 1_000_000, stop_after_groups: int | None = None) -> int:
-    """Extract telemetry by id slices into ``out/ingest``, filed by the hour the
-    source stored each row, resuming from the cursor in ``out/cursor``."""
+    """Extract telemetry by id slices into ``out/ingest``, filed by the hour each slice
+    arrives there, resuming from the cursor in ``out/cursor``."""
     return extract_by_id(source, "ID", CursorStore(spark, f"{out}/cursor"), f"{out}/ingest",
                          start=start_cursor, id_range=id_range, records_per_file=10_000,
-                         arrival=F.date_format("Inserted", "yyyy-MM-dd'T'HH"),
+                         landed_at=datetime.now(UTC),
                          stop_after_groups=stop_after_groups)
 
 
@@ -303,17 +304,6 @@ FLOW_TABLE_SCHEMA = T.StructType([
 ])
 
 
-def backfill_days(now: datetime, lag_days: int = 8, span_days: int = 3,
-                  end: date | None = None) -> list[date]:
-    """The UTC days to reload: from ``date(now) - lag - span`` up to, not including,
-    ``date(now) - lag``; a given ``end`` is capped at that bound."""
-    last_excl = now.date() - timedelta(days=lag_days)
-    if end is not None:
-        last_excl = min(last_excl, end)
-    first = now.date() - timedelta(days=lag_days + span_days)
-    return [first + timedelta(days=i) for i in range((last_excl - first).days)]
-
-
 def fetch_flow_day(feed: DataFrame, day: date, now: datetime) -> DataFrame:
     """One source request: the feed rows of one UTC day known at ``now``.
 
@@ -347,7 +337,7 @@ def backfill_flow_days(spark: SparkSession, tables_dir: str, now: datetime = BAC
         F.col("FOREIGN_CONNECTION").alias("Connection"),
         F.when(direction == F.lit("Import"), home).otherwise(other).alias("InArea"),
         F.when(direction == F.lit("Eksport"), home).otherwise(other).alias("OutArea"),
-        F.abs(F.col("NETTO_VALUE").try_cast("double")).alias("Qnt"),
+        F.abs(to_number("NETTO_VALUE")).alias("Qnt"),
         *schemas.FLOW_FEED_COLUMNS)
     spec = DatasetSpec(f"{out}/flows", FLOW_TABLE_SCHEMA, "HourUTC", "HOUR")
     merge_into_event_time(spec.with_partitions(rows), spec, f"{out}/_stage")

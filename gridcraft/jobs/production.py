@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridcraft.jobs.common import PRODUCTION_EVENTS_SQL, production_events, start
 from gridcraft.plans import production
+from gridcraft.plans.emissions import plant_readings
+from gridcraft.sources.tables import read_table
 
 
 def hydro_production(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,3 +143,47 @@ SELECT HourUTC, MunicipalityCode,
 FROM s WHERE HourUTC IS NOT NULL AND MunicipalityCode IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def grid_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly grid loss per area, split by what kind of grid area lost it; readings sent
+    again count once."""
+    start(spark)
+    readings = read_table(spark, tables_dir, "grid_loss_readings").drop("ingested_at").distinct()
+    return production.grid_loss(readings)
+
+
+def production_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours to reload: spans in which a plant has no metered value."""
+    start(spark)
+    return production.production_gaps(plant_readings(production_events(spark, tables_dir)))
+
+
+PRODUCTION_GAPS_SQL = f"""
+WITH {PRODUCTION_EVENTS_SQL},
+m AS (SELECT DISTINCT PROD_GSRN AS GSRN, HourUTC FROM ev
+      WHERE Qnt IS NOT NULL AND HourUTC IS NOT NULL AND PROD_GSRN <> 'null'),
+n AS (SELECT *, lead(HourUTC) OVER (PARTITION BY GSRN ORDER BY HourUTC) AS nxt FROM m)
+SELECT GSRN, HourUTC + INTERVAL 1 HOUR AS GapStart, nxt - INTERVAL 1 HOUR AS GapEnd, date_diff('hour', HourUTC, nxt) - 1 AS Hours
+FROM n WHERE nxt > HourUTC + INTERVAL 1 HOUR
+"""
+
+
+def balance_party_production(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly production per balance responsible party."""
+    start(spark)
+    assets, links, actors = (read_table(spark, tables_dir, t) for t in ("assets", "asset_links", "actors"))
+    return production.balance_party_production(plant_readings(production_events(spark, tables_dir)), assets, links, actors)
+
+
+BALANCE_PARTY_PRODUCTION_SQL = f"""
+WITH {PRODUCTION_EVENTS_SQL},
+r AS (SELECT row_number() OVER () AS rn, PROD_GSRN AS GSRN, HourUTC, Qnt FROM ev WHERE PROD_GSRN <> 'null'),
+p AS (SELECT rn, arg_max(l.ba_c14, (l.valid_fra, l.ba_c14)) AS PartyID
+      FROM r JOIN assets a ON a.PRA_GSRN = r.GSRN AND r.HourUTC >= a.valid_fra AND (a.valid_til IS NULL OR r.HourUTC < a.valid_til)
+      JOIN asset_links l ON l.pra_c106 = a.stmp_id AND r.HourUTC >= l.valid_fra AND (l.valid_til IS NULL OR r.HourUTC < l.valid_til)
+      GROUP BY rn)
+SELECT date_trunc('month', HourUTC)::DATE AS Month, PartyID, any_value(n.BA_FULDT_NAVN) AS PartyName,
+       count(DISTINCT GSRN) AS Plants, coalesce(sum(Qnt), 0) / 1000 AS MWh
+FROM r LEFT JOIN p USING (rn) LEFT JOIN (SELECT DISTINCT stmp_id, BA_FULDT_NAVN FROM actors) n ON n.stmp_id = PartyID GROUP BY 1, 2
+"""

@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridcraft.functions.timefmt import as_utc
 from gridcraft.functions.numbers import decimal_comma_number, null_token, to_number
 
 
@@ -42,7 +43,9 @@ def fill_missing(df: DataFrame, value: float = 0.0, cols: Sequence[str] | None =
 
 def filter_period(df: DataFrame, col: str, start: datetime | str | None,
                   end: datetime | str | None) -> DataFrame:
-    """Rows with ``start <= col < end``; a missing bound is no limit."""
+    """Rows with ``start <= col < end``; a missing bound is no limit, and one without a
+    zone is UTC."""
+    start, end = (as_utc(t) if isinstance(t, datetime) else t for t in (start, end))
     cond = F.lit(True)
     if start is not None:
         cond = cond & (F.col(col) >= F.lit(start).cast("timestamp"))

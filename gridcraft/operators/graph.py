@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from gridcraft.session import ensure_checkpoint_dir
 
 
-def chain_roots(edges: DataFrame, id_col: str = "ID", parent_col: str = "Parent",
-                max_rounds: int = 64) -> DataFrame:
+def chain_roots(edges: DataFrame, id_col: str = "ID", parent_col: str = "Parent") -> DataFrame:
     """Top of each node's parent chain.
 
     ``edges`` holds one row per node with its parent (null for none).  A parent
@@ -40,8 +39,7 @@ def chain_roots(edges: DataFrame, id_col: str = "ID", parent_col: str = "Parent"
     # ptr == null means "I am resolved": my root is ``root`` at ``depth``.
     state = state.withColumn("root", F.when(F.col("ptr").isNull(), F.col("id")))
     open_now = open_count(state)
-    rounds = 0
-    while open_now and rounds < max_rounds:
+    while open_now:
         nxt = state.select(F.col("id").alias("nid"), F.col("ptr").alias("nptr"),
                            F.col("depth").alias("ndepth"), F.col("root").alias("nroot"))
         joined = state.join(nxt, state["ptr"] == nxt["nid"], "left")
@@ -57,7 +55,6 @@ def chain_roots(edges: DataFrame, id_col: str = "ID", parent_col: str = "Parent"
              .when(F.col("nptr").isNull(), F.col("nroot")).alias("root"),
         ).checkpoint()
         before, open_now = open_now, open_count(state)
-        rounds += 1
         # Chains to a root resolve at ranks 1, 2, 4, ...: a round that resolves
         # nobody means every open node is caught in a cycle.
         if open_now == before:

@@ -1,4 +1,4 @@
-"""Joins: size-checked broadcast, null-safe anti-join, as-of year choice, intervals."""
+"""Joins: null-safe anti-join, as-of year choice, intervals."""
 
 from __future__ import annotations
 
@@ -7,24 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Default row bound for broadcasting a dimension.  Beyond it the join stays a
-#: shuffle join (and AQE may still convert it when the runtime size is small).
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows.
-
-    Reads at most ``max_rows + 1`` rows, so the check stays cheap on a large input.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint only behind a checked row bound; otherwise a plain join side."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
 def null_safe_condition(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
     cond = F.lit(True)
     for c in cols:

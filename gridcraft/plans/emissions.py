@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gridcraft.functions.numbers import decimal_comma_number, null_token, strip_prefix
 from gridcraft.functions.rules import recode
 from gridcraft.operators.frames import cell_sum, sum_by
-from gridcraft.operators.joins import attach_year, broadcast_if_small, year_choice, year_table
+from gridcraft.operators.joins import attach_year, year_choice, year_table
 
 #: Fuel group names of the declaration (Danish) and their English names.  Wood
 #: also arrives with a replacement character where the letter æ was lost.
@@ -98,17 +98,16 @@ def plant_readings(events: DataFrame) -> DataFrame:
 
 
 def readings_with_factors(readings: DataFrame, declaration: DataFrame, now_year: int,
-                          lookback: int = 5, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+                          lookback: int = 5) -> DataFrame:
     """Each reading with every declared fuel row of its plant in the applicable year.
 
     The applicable year depends only on the reading's year, so it is chosen over
-    distinct years and attached by a broadcast equi-join; the declaration side is
-    broadcast only when its row count is checked to be small.
+    distinct years and attached by a broadcast equi-join.  The declaration is joined on
+    plant and year; Spark broadcasts it when its measured size allows.
     """
     best = year_table(declaration.select("Year"), "Year", now_year, lookback)
     dated = attach_year(readings, "HourUTC", best, now_year, "inner")
     decl = declaration.drop("PriceArea").withColumnRenamed("GSRN", "_dgsrn")
-    decl = broadcast_if_small(decl, max_broadcast_rows)
     return (dated.join(decl, (F.col("GSRN") == F.col("_dgsrn"))
                        & (F.col("DeclarationYear") == F.col("Year")), "inner")
             .drop("_dgsrn"))
@@ -226,11 +225,10 @@ def attach_plant_definitions(readings: DataFrame, assets: DataFrame, declaration
     ``CapacityFactor`` is the hour's energy over installed power (kWh / kW), the
     share of full load.  The register is matched on GSRN (an equi-join; a plant
     has one to three versions) and then on validity ``valid_fra <= hour <
-    valid_til`` (open end when null).  Both dimensions are broadcast only behind
-    a row check.
+    valid_til`` (open end when null).  Spark broadcasts
+    either dimension when its measured size allows.
     """
-    versions = broadcast_if_small(
-        assets.dropDuplicates(["stmp_id"]).where(F.col("PRA_GSRN").isNotNull())
+    versions = (assets.dropDuplicates(["stmp_id"]).where(F.col("PRA_GSRN").isNotNull())
         .select(F.col("PRA_GSRN").alias("_g"), F.col("ID").alias("AssetID"),
                 F.col("PRA_KATEGORI").alias("Category"), F.col("PRA_INST_EL_KW").alias("CapacityKW"),
                 F.col("PRA_BBR_KOMMUNE").alias("MunicipalityCode"),
@@ -239,8 +237,7 @@ def attach_plant_definitions(readings: DataFrame, assets: DataFrame, declaration
              & (F.col("HourUTC") < F.coalesce(F.col("_to"), F.lit("9999-12-31").cast("timestamp"))))
     with_asset = readings.join(versions, valid, "left").drop("_g", "_from", "_to")
     best = year_table(declaration.select("Year"), "Year", now_year, lookback)
-    fuels = broadcast_if_small(
-        declaration.groupBy(F.col("GSRN").alias("_dg"), F.col("Year").alias("_dy"))
+    fuels = (declaration.groupBy(F.col("GSRN").alias("_dg"), F.col("Year").alias("_dy"))
         .agg(F.countDistinct("ProductionType").alias("DeclaredFuels")))
     return (attach_year(with_asset, "HourUTC", best, now_year, "left")
             .join(fuels, (F.col("GSRN") == F.col("_dg")) & (F.col("DeclarationYear") == F.col("_dy")), "left")

@@ -13,8 +13,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridcraft.functions.numbers import decimal_comma_number, null_token
-from gridcraft.functions.timefmt import FEED_HOUR_FORMAT, parse_time
+from gridcraft.functions.numbers import decimal_comma_number, null_token, to_number
+from gridcraft.functions.timefmt import FEED_HOUR_FORMAT, as_utc, parse_time
 from gridcraft.operators.frames import distinct_rows
 
 ARRIVAL_COL = "ingested_at"
@@ -30,9 +30,9 @@ def hour_text_range(start: datetime | None, end: datetime | None) -> Column:
     """
     cond = F.lit(True)
     if start is not None:
-        cond = cond & (F.col(HOUR_TEXT) >= F.lit(start.strftime("%Y.%m.%d %H:%M:%S")))
+        cond = cond & (F.col(HOUR_TEXT) >= F.lit(as_utc(start).strftime("%Y.%m.%d %H:%M:%S")))
     if end is not None:
-        cond = cond & (F.col(HOUR_TEXT) < F.lit(end.strftime("%Y.%m.%d %H:%M:%S")))
+        cond = cond & (F.col(HOUR_TEXT) < F.lit(as_utc(end).strftime("%Y.%m.%d %H:%M:%S")))
     return cond
 
 
@@ -131,7 +131,7 @@ def cross_border_flows(feed: DataFrame, placement: str = "DK") -> DataFrame:
         F.col("FOREIGN_CONNECTION").alias("Connection"),
         F.when(direction == F.lit("Import"), home).otherwise(other).alias("InArea"),
         F.when(direction == F.lit("Eksport"), home).otherwise(other).alias("OutArea"),
-        F.abs(F.col("NETTO_VALUE").try_cast("double")).alias("Qnt"),
+        F.abs(to_number("NETTO_VALUE")).alias("Qnt"),
     )
 
 
@@ -140,7 +140,7 @@ def normalize_consumption(feed: DataFrame) -> DataFrame:
     return (feed_records(feed)
             .select(HOUR_TEXT, "PRICE_AREA_CODE",
                     parse_time(HOUR_TEXT, FEED_HOUR_FORMAT).alias("HourUTC"),
-                    F.col("READING_VALUE").try_cast("double").alias("Qnt")))
+                    to_number("READING_VALUE").alias("Qnt")))
 
 
 def quarantine_reason(feed: DataFrame) -> Column:

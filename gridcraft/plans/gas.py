@@ -39,3 +39,15 @@ def monthly_balance(latest: DataFrame) -> DataFrame:
                  F.countDistinct("GASDAY").alias("Days"))
             .withColumn("NetKWh", F.col("EntryKWh") + F.col("ExitKWh"))
             .select("GASMONTH", "POINT_ID", "EntryKWh", "ExitKWh", "NetKWh", "Days"))
+
+
+def allocation_changes(rows: DataFrame, since: datetime, until: datetime) -> DataFrame:
+    """Points and gas days that are new at ``until`` or have another quantity than at
+    ``since``; applied to the earlier state they give the later one."""
+    old = allocation_as_of(rows, since).select(*[F.col(k).alias(f"_{k}") for k in KEYS], F.col("QUANTITY_KWH").alias("OldKWh"),
+                                               F.lit(True).alias("_known"))
+    new = allocation_as_of(rows, until)
+    same_key = new["POINT_ID"].eqNullSafe(old["_POINT_ID"]) & new["GASDAY"].eqNullSafe(old["_GASDAY"])
+    return (new.join(old, same_key, "left").where(F.col("_known").isNull() | ~F.col("OldKWh").eqNullSafe(F.col("QUANTITY_KWH")))
+            .select(*KEYS, F.when(F.col("_known").isNull(), "new").otherwise("revised").alias("Change"),
+                    "OldKWh", F.col("QUANTITY_KWH").alias("NewKWh"), "REV_DATE"))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from gridcraft.functions.numbers import earliest_of, latest_of
 from gridcraft.functions.timefmt import SQL_TIME_FORMAT
 from gridcraft.operators.graph import chain_roots
-from gridcraft.operators.joins import broadcast_if_small
 
 #: Register output columns and the asset column each copies.
 REGISTER_COLUMNS = [
@@ -39,15 +38,13 @@ def turbine_register(assets: DataFrame, links: DataFrame, actors: DataFrame) ->
     latest start and earliest end of asset, link and party, null if any is null,
     as text.  Distinct rows, sorted by gsrn then valid_from descending, nulls first.
 
-    Parties and the parent lookup are dimension-sized and broadcast behind a row
-    check; a park with many turbines is a hot parent key, which a broadcast side
-    avoids shuffling.
+    Parties and the parent lookup are dimension-sized: Spark broadcasts them by their
+    measured size, and splits the hot key of a large park when it does not.
     """
     a = assets.alias("a")
     l_ = links.alias("l")
-    b = broadcast_if_small(actors).alias("b")
-    parents = broadcast_if_small(
-        assets.select(F.col("ID").alias("pid"), "PRA_GSRN").distinct()).alias("p")
+    b = actors.alias("b")
+    parents = (assets.select(F.col("ID").alias("pid"), "PRA_GSRN").distinct()).alias("p")
     joined = (a.join(l_, F.col("l.pra_c106") == F.col("a.stmp_id"), "left")
               .join(b, F.col("b.stmp_id") == F.col("l.ba_c14"), "left")
               .join(parents, F.col("p.pid") == F.col("a.PRA_TILH_ANLAEG"), "left"))

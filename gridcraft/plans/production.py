@@ -9,7 +9,7 @@ Category matches are exact and case-sensitive, as the feed delivers them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcraft.functions.numbers import contains_or_false
@@ -136,3 +136,53 @@ def grid_loss(readings: DataFrame) -> DataFrame:
     cat = classify([(F.col(f) == F.lit("X"), f) for f in GRID_LOSS_FLAGS])
     tagged = readings.withColumn("Cat", cat).where(F.col("Cat").isNotNull())
     return pivot_sum(tagged, ["TimestampUTC", "PriceArea"], "Cat", GRID_LOSS_FLAGS, "Qnt")
+
+
+def production_gaps(readings: DataFrame) -> DataFrame:
+    """Runs of hours without a metered value between a plant's first and last metered hour.
+
+    Only metered hours are read; a gap is a step of more than an hour to the next one.
+    """
+    metered = readings.where(F.col("kWh").isNotNull() & F.col("HourUTC").isNotNull()).select("GSRN", "HourUTC").distinct()
+    following = F.lead("HourUTC").over(Window.partitionBy("GSRN").orderBy("HourUTC"))
+    hours = ((F.unix_seconds("Next") - F.unix_seconds("HourUTC")) / 3600).cast("long") - 1
+    return (metered.withColumn("Next", following).withColumn("Hours", hours).where("Hours > 0")
+            .select("GSRN", (F.col("HourUTC") + F.expr("interval 1 hour")).alias("GapStart"),
+                    (F.col("Next") - F.expr("interval 1 hour")).alias("GapEnd"), "Hours"))
+
+
+def balance_party_production(readings: DataFrame, assets: DataFrame, links: DataFrame, actors: DataFrame) -> DataFrame:
+    """Monthly production per balance party, by the party linked to each plant at each hour.
+
+    Readings are summed per plant and hour before they meet the register, so each counts once
+    however many links are valid; of those the latest, then the greatest party, counts.
+    """
+    versions = assets.select("stmp_id", F.col("PRA_GSRN").alias("_gsrn"), F.col("valid_fra").alias("_a"), F.col("valid_til").alias("_b")).distinct()
+    spans = (links.join(versions, F.col("pra_c106") == F.col("stmp_id"))
+             .select("_gsrn", "_a", "_b", F.col("valid_fra").alias("_from"), F.col("valid_til").alias("_to"), "ba_c14").distinct())
+    hour = F.col("HourUTC")
+    valid = ((F.col("GSRN") == F.col("_gsrn")) & (hour >= F.col("_a")) & (F.col("_b").isNull() | (hour < F.col("_b")))
+             & (hour >= F.col("_from")) & (F.col("_to").isNull() | (hour < F.col("_to"))))
+    party = (readings.groupBy("GSRN", "HourUTC").agg(F.sum("kWh").alias("kWh")).join(spans, valid, "left")
+             .groupBy("GSRN", "HourUTC").agg(F.max(F.struct("_from", "ba_c14"))["ba_c14"].alias("PartyID"), F.max("kWh").alias("kWh")))
+    names = actors.groupBy(F.col("stmp_id").alias("_party")).agg(F.max("BA_FULDT_NAVN").alias("PartyName"))
+    return (party.groupBy(F.trunc(F.to_date("HourUTC"), "month").alias("Month"), "PartyID")
+            .agg(F.count_distinct("GSRN").alias("Plants"), (F.coalesce(F.sum("kWh"), F.lit(0.0)) / 1000).alias("MWh"))
+            .join(names, F.col("PartyID") == F.col("_party"), "left").select("Month", "PartyID", "PartyName", "Plants", "MWh"))
+
+
+def co2_intensity_monthly(declared: DataFrame, renewables: list[tuple[DataFrame, list[str]]]) -> DataFrame:
+    """Grams of CO2 per produced kWh by month and area, as the ratio of the month's sums.
+
+    ``declared`` has ``Ellev`` (MWh) and ``CO2125`` (kg); each of ``renewables`` is a table
+    with the names of its kWh columns.
+    """
+    zero = F.lit(0.0)
+    rows = declared.select("HourUTC", "PriceArea", F.col("Ellev").alias("d"), zero.alias("r"), F.col("CO2125").alias("c"))
+    for table, columns in renewables:
+        kwh = sum((F.coalesce(F.col(c), zero) for c in columns), zero)
+        rows = rows.unionByName(table.select("HourUTC", "PriceArea", zero.alias("d"), kwh.alias("r"), zero.alias("c")))
+    sums = rows.groupBy(F.trunc(F.to_date("HourUTC"), "month").alias("Month"), "PriceArea").agg(
+        F.coalesce(F.sum("d"), zero).alias("DeclaredMWh"), (F.coalesce(F.sum("r"), zero) / 1000).alias("RenewableMWh"),
+        F.coalesce(F.sum("c"), zero).alias("CO2Kg"))
+    return sums.withColumn("GramsPerKWh", F.try_divide("CO2Kg", F.col("DeclaredMWh") + F.col("RenewableMWh")))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from gridcraft.functions.timefmt import day_spine
 from gridcraft.operators.frames import duplicate_rows
-from gridcraft.operators.joins import broadcast_if_small
 
 HOUR_MICROS = 3_600_000_000
 DAY_MICROS = 24 * HOUR_MICROS
@@ -38,7 +37,7 @@ def duplicate_readings(readings: DataFrame) -> DataFrame:
 
 def orphan_tags(readings: DataFrame, tag_master: DataFrame) -> DataFrame:
     """Tags with telemetry but no master-data row, with reading counts and span."""
-    known = broadcast_if_small(tag_master.select(F.col("InfoPunkt").alias("Tag")).distinct())
+    known = (tag_master.select(F.col("InfoPunkt").alias("Tag")).distinct())
     orphans = readings.join(known, "Tag", "left_anti")
     per_id = (orphans.groupBy("Tag", "ID")
               .agg(F.min("Timestamp").alias("lo"), F.max("Timestamp").alias("hi")))
@@ -142,8 +141,7 @@ def leak_signals(readings: DataFrame, tag_master: DataFrame, window_hours: int =
                    F.lit("pressure"))
             .when(comp.substr(1, 2).isin(*FLOW_CODES) | F.col("twDimT").isin(*FLOW_UNITS),
                   F.lit("flow")))
-    roles = broadcast_if_small(
-        tag_master.select(F.col("InfoPunkt").alias("Tag"), F.col("b1T").alias("Station"),
+    roles = (tag_master.select(F.col("InfoPunkt").alias("Tag"), F.col("b1T").alias("Station"),
                           role.alias("Role"))
         .where(F.col("Role").isNotNull()).dropDuplicates(["Tag"]))
     hour = F.date_trunc("hour", "Timestamp").alias("HourUTC")

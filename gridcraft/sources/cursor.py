@@ -7,6 +7,7 @@ version.  Values are kept as text and typed by the caller.
 
 from __future__ import annotations
 
+import time
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -27,6 +28,7 @@ class CursorStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._last = 0
 
     def _rows(self):
         return read_parquet_or_empty(self.spark, self.path, CURSOR_SCHEMA)
@@ -36,8 +38,8 @@ class CursorStore:
         return last[0]["value"] if last else None
 
     def save_text(self, value: str) -> None:
-        rows = self._rows().agg(F.max("seq").alias("m")).collect()
-        seq = (rows[0]["m"] or 0) + 1 if rows else 1
+        """One small write; versions are numbered by the time they are saved."""
+        seq = self._last = max(time.time_ns(), self._last + 1)
         (self.spark.createDataFrame([(seq, value)], CURSOR_SCHEMA)
          .coalesce(1).write.mode("append").parquet(self.path))
 

@@ -30,8 +30,8 @@ def read_json_records(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def write_json_records(df: DataFrame, path: str, partition_cols: Sequence[str] = (),
-                       mode: str = "append") -> bool:
-    """JSON Lines with ISO timestamps and explicit nulls.  An empty frame writes
+                       mode: str = "overwrite") -> bool:
+    """JSON Lines with ISO timestamps and explicit nulls, replacing those at ``path``.  An empty frame writes
     nothing; returns whether anything was written."""
     if df.isEmpty():
         return False
@@ -117,11 +117,13 @@ def validate_records(raw: DataFrame, schema: T.StructType, required: Sequence[st
     A row is rejected when it is not a JSON object matching ``schema`` or when a
     ``required`` field is missing.
     """
-    parsed = raw.withColumn("_rec", F.from_json(F.col(text_col), schema, {"mode": "PERMISSIVE"}))
-    ok = F.col("_rec").isNotNull()
+    checked = T.StructType([*schema.fields, T.StructField("_malformed", T.StringType())])
+    parsed = raw.withColumn("_rec", F.from_json(F.col(text_col), checked, {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed"}))
+    ok = F.col("_rec").isNotNull() & F.col("_rec._malformed").isNull() & F.ltrim(F.col(text_col)).startswith("{")
     for name in required:
         ok = ok & F.col(f"_rec.{name}").isNotNull()
     tagged = parsed.withColumn("_ok", F.coalesce(ok, F.lit(False)))
-    valid = tagged.where("_ok").select("_rec.*")
+    valid = tagged.where("_ok").select(*[F.col("_rec")[f].alias(f) for f in schema.names])
     rejected = tagged.where(~F.col("_ok")).select(text_col)
     return valid, rejected

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from gridcraft.functions.timefmt import (
+    as_utc,
     partition_key_text, partition_names, partition_texts, time_key_text,
 )
 from gridcraft.operators.joins import new_rows
@@ -97,6 +98,7 @@ def read_range(spark: SparkSession, spec: DatasetSpec, start: datetime | None =
     The range is applied twice: on the partition key text (prunes folders) and on
     the time column itself (pushed into the Parquet scan as a row-group filter).
     """
+    start, end = (t if t is None else as_utc(t) for t in (start, end))
     df = read_dataset(spark, spec)
     res = spec.resolution.upper()
     if res != "NONE":
@@ -161,12 +163,20 @@ def write_keyed(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path))
 
 
+#: Stands for a null partition text in partition keys; no time text holds it.
+NULL_PART = "\u0002"
+
+
+#: How Parquet folders name a null partition value.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+
 def _key_list(rows: Sequence[tuple]) -> list[str]:
-    return ["\u0001".join("" if v is None else str(v) for v in r) for r in rows]
+    return ["\u0001".join(NULL_PART if v is None else str(v) for v in r) for r in rows]
 
 
 def _partition_filter(parts: Sequence[str], keys: list[str]) -> Column:
-    return F.concat_ws("\u0001", *[F.col(c) for c in parts]).isin(keys)
+    return F.concat_ws("\u0001", *[F.coalesce(F.col(c), F.lit(NULL_PART)) for c in parts]).isin(keys)
 
 
 def touched_partitions(df: DataFrame, parts: Sequence[str]) -> list[tuple]:
@@ -269,7 +279,7 @@ def delete_range(spark: SparkSession, spec: DatasetSpec, condition: Column,
         empty = spark.createDataFrame([], spec.schema)
         for values in touched:
             if values not in left:
-                sub = "/".join(f"{c}={v}" for c, v in zip(parts, values))
+                sub = "/".join(f"{c}={NULL_FOLDER if v is None else v}" for c, v in zip(parts, values))
                 empty.write.mode("overwrite").parquet(f"{spec.path.rstrip('/')}/{sub}")
     else:
         staged.select(*spec.schema.names).write.mode("overwrite").parquet(spec.path)

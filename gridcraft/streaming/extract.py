@@ -5,16 +5,15 @@ table).  Slices follow the source protocol - ``cursor < id <= cursor + range``
 or ``cursor <= t < min(cursor + range, now - delay)`` - but many slices are read
 by one Spark job, each as its own partition of work, instead of one job per
 slice.  Slices land in the ingest zone partitioned by slice, so re-running a
-group after a crash replaces exactly what it wrote; the cursor is saved after
-each written group.
+slice after a crash replaces exactly what it wrote; the cursor is saved after
+each written slice (or group, if ``slices_per_job`` puts several into one job).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcraft.sources.cursor import CursorStore
@@ -23,26 +22,27 @@ from gridcraft.sources.lake import TASK_COMMIT
 
 def _write_slices(rows: DataFrame, path: str, partition_cols: list[str],
                   records_per_file: int) -> None:
-    (rows.repartition(max(2, rows.sparkSession.sparkContext.defaultParallelism),
-                      *[F.col(c) for c in partition_cols])
+    (rows
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**TASK_COMMIT)
      .option("maxRecordsPerFile", records_per_file)
      .partitionBy(*partition_cols).parquet(path))
 
 
 def extract_by_id(source: DataFrame, id_col: str, cursor: CursorStore, sink: str,
-                  start: int = 0, id_range: int = 1_000_000, slices_per_job: int = 64,
-                  records_per_file: int = 10_000, arrival: Column | None = None,
+                  start: int = 0, id_range: int = 1_000_000, slices_per_job: int = 1,
+                  records_per_file: int = 10_000, landed_at: datetime | None = None,
                   stop_after_groups: int | None = None) -> int:
     """Drain rows with ids above the saved cursor, slice by slice, until caught up.
 
     The cursor becomes the largest id taken.  Empty slices below the smallest id
     left are skipped in one step (the protocol advances over them one range at a
-    time).  ``arrival`` (e.g. the hour of the source's insert time) is an extra
-    partition level of the landed files.  Whole-row repeats in the source land
-    once.  Returns the final cursor.
+    time).  With ``landed_at``, slices are filed under that hour.  The hour is saved
+    before a slice is written, so a restart after a crash files the slice under the same
+    one and replaces what was written.  Whole-row repeats in the source land once.
+    Returns the final cursor.
     """
     cur = cursor.load_int(start)
+    pending = CursorStore(source.sparkSession, f"{cursor.path}-pending")
     bounds = source.where(F.col(id_col) > F.lit(cur)).agg(
         F.min(id_col).alias("lo"), F.max(id_col).alias("hi")).collect()[0]
     if bounds["hi"] is None:
@@ -58,8 +58,12 @@ def extract_by_id(source: DataFrame, id_col: str, cursor: CursorStore, sink: str
         rows = rows.dropDuplicates().withColumn(
             "id_slice", (F.lit(first) + slice_no * F.lit(id_range)).cast("string"))
         parts = ["id_slice"]
-        if arrival is not None:
-            rows = rows.withColumn("arrival_hour", arrival)
+        if landed_at is not None:
+            begun = (pending.load_text() or " ").split(" ")
+            hour = begun[1] if begun[0] == str(first) else landed_at.strftime("%Y-%m-%dT%H")
+            if begun[0] != str(first):
+                pending.save_text(f"{first} {hour}")
+            rows = rows.withColumn("arrival_hour", F.lit(hour))
             parts = ["arrival_hour", "id_slice"]
         _write_slices(rows, sink, parts, records_per_file)
         cur = min(last, hi_id)
@@ -73,7 +77,7 @@ def extract_by_id(source: DataFrame, id_col: str, cursor: CursorStore, sink: str
 
 def extract_by_time(source: DataFrame, time_col: str, cursor: CursorStore, sink: str,
                     start: datetime, now: datetime, span: timedelta = timedelta(days=7),
-                    delay: timedelta = timedelta(days=1), slices_per_job: int = 32,
+                    delay: timedelta = timedelta(days=1), slices_per_job: int = 1,
                     records_per_file: int = 5_000,
                     stop_after_groups: int | None = None) -> datetime:
     """Extract rows in revision-time slices up to ``now - delay``.
@@ -101,13 +105,3 @@ def extract_by_time(source: DataFrame, time_col: str, cursor: CursorStore, sink:
         if stop_after_groups is not None and groups >= stop_after_groups:
             break
     return cur
-
-
-def run_until_caught_up(step: Callable[[], object], max_runs: int = 1000) -> None:
-    """Call a resumable extraction step until it reports no progress."""
-    last = object()
-    for _ in range(max_runs):
-        now = step()
-        if now == last:
-            return
-        last = now
