@@ -93,9 +93,8 @@ def near_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     for number, (left, right) in enumerate(combinations(parts, 2)):
         bits = [*left, *right]
         kept = F.col("fp").bitwiseAND(F.lit(_signed(sum(1 << b for b in bits))).cast("bigint"))
-        pairs.append(F.transform(_ball(kept, bits, part_radius),
-                                 lambda v, n=number: F.struct(F.lit(n).cast("tinyint").alias("pair"), v.alias("value"))))
-    partial = fingerprints.select("fp", F.inline(F.flatten(F.array(*pairs))))
+        pairs.append(F.struct(F.lit(number).cast("tinyint").alias("pair"), _ball(kept, bits, part_radius).alias("values")))
+    partial = fingerprints.select("fp", F.inline(F.array(*pairs))).select("fp", "pair", F.explode("values").alias("value"))
     near = _meeting(partial, ["pair", "value"]).select("fp").distinct()
     balls = near.select("fp", F.explode(_ball(F.col("fp"), [*range(64)], radius)).alias("value"))
     return (_meeting(balls, ["value"]).where("fp <> low").distinct()
