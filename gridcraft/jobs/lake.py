@@ -433,7 +433,7 @@ def extract_gas_by_revision(spark: SparkSession, tables_dir: str,
     start(spark)
     out = out_dir or new_work_dir(spark, "gas-extract")
     extract_by_time(read_table(spark, tables_dir, "gas_allocations"), "REV_DATE",
-                    CursorStore(spark, f"{out}/cursor"), f"{out}/ingest", cursor_start, now)
+                    CursorStore(spark, f"{out}/cursor"), f"{out}/ingest", cursor_start, now, slices_per_job=8)
     schema = with_text_partitions(schemas.GAS_ALLOCATIONS, ["rev_slice"])
     return spark.read.schema(schema).parquet(f"{out}/ingest").select(*schemas.GAS_ALLOCATIONS.names)
 
