@@ -15,12 +15,13 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from conftest import ODD_TEXTS
 from gridcraft.llm import (
     byte_bpe, context_mixing, decontamination, quality_rules, simhash_dedup, substring_dedup, training_order, unigram_counts,
 )
 from gridcraft.session import new_work_dir
 
+from .conftest import ODD_TEXTS
+
 RANDOM = random.Random(4)
 WORDS = [f"w{i}" for i in range(30)]
 
