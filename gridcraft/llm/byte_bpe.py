@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 #: and other signs with one leading blank, and white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Encoded words that one Python worker remembers before it starts afresh.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
 #: Texts whose new words are encoded together.
 TEXTS_AT_A_TIME = 500
 #: Longest piece that is merged side by side with others; longer ones are streamed.
@@ -123,28 +123,38 @@ class ByteBpe:
                 yield token
         yield from self._merge(data[start:])
 
+    def _ranks_at(self, ids: np.ndarray, owner: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Ranks of the pairs that start at ``places``; pairs across two pieces never merge."""
+        after = np.minimum(places + 1, len(ids) - 1)
+        keys = ids[places] << 32 | ids[after]
+        at = np.searchsorted(self.pair_keys, keys)
+        pair = (self.pair_keys[at] == keys) & (owner[places] == owner[after]) & (after > places)
+        return np.where(pair, self.pair_ranks[at], len(self.merged))
+
     def _merge_side_by_side(self, pieces: list[bytes]) -> list[bytes]:
         """Ids of many short pieces: each step merges the lowest-ranked pair of every piece."""
-        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
         ids = np.array(self.byte_ids, np.int64)[np.frombuffer(b"".join(pieces), np.uint8)]
-        owner = np.repeat(np.arange(len(pieces)), sizes)
+        owner = np.repeat(np.arange(len(pieces)), np.fromiter(map(len, pieces), np.int64, len(pieces)))
+        ranks = self._ranks_at(ids, owner, np.arange(len(ids)))
         done: list[tuple[np.ndarray, np.ndarray]] = []
         while len(ids):
-            keys = ids[:-1] << 32 | ids[1:]
-            at = np.searchsorted(self.pair_keys, keys)
-            ranks = np.where((self.pair_keys[at] == keys) & (owner[:-1] == owner[1:]), self.pair_ranks[at], len(self.merged))
             best = np.full(len(pieces), len(self.merged))
-            np.minimum.at(best, owner[:-1], ranks)
-            active = best[owner] < len(self.merged)
-            chosen = np.append(active[:-1] & (ranks == best[owner[:-1]]), False)
+            np.minimum.at(best, owner, ranks)
+            lowest = best[owner]
+            active = lowest < len(self.merged)
+            chosen = active & (ranks == lowest)
             # In a run of overlapping equal pairs, every other one merges, from the left.
             place = np.arange(len(ids))
             run = place - np.maximum.accumulate(np.where(chosen, 0, place + 1))
             chosen &= run % 2 == 0
-            ids[chosen] = self.merged_ids[best[owner[chosen]]]
+            ids[chosen] = self.merged_ids[ranks[chosen]]
             done.append((owner[~active], ids[~active]))
+            changed = chosen.copy()
+            changed[:-1] |= chosen[1:]
             active[1:] &= ~chosen[:-1]
-            ids, owner = ids[active], owner[active]
+            ids, owner, ranks = ids[active], owner[active], ranks[active]
+            places = np.flatnonzero(changed[active])
+            ranks[places] = self._ranks_at(ids, owner, places)
         owner, ids = (np.concatenate(part) for part in zip(*done))
         order = np.argsort(owner, kind="stable")
         data, ends = ids[order].astype("<u4").tobytes(), (4 * np.cumsum(np.bincount(owner, minlength=len(pieces)))).tolist()
@@ -166,7 +176,11 @@ class ByteBpe:
     def _learn(self, keys: set[str]) -> None:
         """Remember the ids of ``" " + key``, or of a text's first word if the key ends in a
         blank.  A blank beside other white space is no certain border between pieces; such
-        keys have no ids of their own."""
+        keys have no ids of their own.  A key of letters alone is one piece with its blank."""
+        letters = [k for k in keys if k.isalpha() and len(k) < SHORT_PIECE]
+        if letters:
+            self.words.update(zip(letters, self._merge_side_by_side([b" " + k.encode() for k in letters])))
+            keys = keys.difference(letters)
         sure = [k for k in keys if (w := k.rstrip(" ")) and not w[-1].isspace() and (k != w or not w[0].isspace())]
         self.words.update(dict.fromkeys(keys))
         self.words.update(zip(sure, self.encode_words([k[:-1] if k[-1] == " " else " " + k for k in sure])))
@@ -182,9 +196,9 @@ class ByteBpe:
             known, split = self.words, [text.split(" ") for text in some]
             for words in split:
                 words[0] += " "
-            self._learn({w for words in split for w in words if w not in known})
+            self._learn(set().union(*split).difference(known))
             for text, words in zip(some, split):
-                ids = [known[w] for w in words]
+                ids = list(map(known.__getitem__, words))
                 if None in ids or any(s in text for s in self.special):
                     ids = self._encode_with_care(text)
                 out.append(b"".join(ids))
