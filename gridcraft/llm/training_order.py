@@ -30,7 +30,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcraft.llm.byte_bpe import SPLIT_PATTERN, TEXTS_AT_A_TIME, ByteBpe
+from gridcraft.llm.byte_bpe import SPLIT_PATTERN, ByteBpe
 
 SEQUENCE_TOKENS = 1024
 SHARD_SEQUENCES = 16_384
@@ -38,21 +38,21 @@ ROUNDS = 4
 CODE = np.dtype("<u2")
 
 
-class LibraryBpe(ByteBpe):
-    """The same tokens with merges done by the tiktoken library, as nothing is streamed."""
-
-    def __init__(self, spec: str):
-        super().__init__(spec)
-        ranks = {data: i for i, data in self.id_bytes.items() if i not in self.special.values()}
-        self.library = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-    def encode_words(self, words: list[str]) -> list[bytes]:
-        return [np.array(self.library.encode_ordinary(word), "<u4").tobytes() for word in words]
+@lru_cache(maxsize=2)
+def _codecs(spec: str) -> tuple[tiktoken.Encoding, ByteBpe]:
+    """The vocabulary in a library's encoder, which is faster on whole texts, and in the streaming one."""
+    vocabulary = ByteBpe(spec)
+    special = set(vocabulary.special.values())
+    ranks = {data: i for i, data in vocabulary.id_bytes.items() if i not in special}
+    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=vocabulary.special), vocabulary
 
 
-@lru_cache(maxsize=2)
-def _codec(spec: str) -> LibraryBpe:
-    return LibraryBpe(spec)
+def _encode(text: str, codecs: tuple[tiktoken.Encoding, ByteBpe]) -> np.ndarray:
+    library, streaming = codecs
+    try:
+        return np.array(library.encode(text, allowed_special="all"), CODE)
+    except ValueError:  # the library cannot split white space of a million characters
+        return np.frombuffer(streaming.encode(text), "<u4").astype(CODE)
 
 
 class SlotOrder:
@@ -80,13 +80,11 @@ class SlotOrder:
 
 
 def _token_batches(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, end: int) -> Iterator[np.ndarray]:
-    codec, stop = _codec(vocabulary.value), np.array([end], CODE)
+    codecs, stop = _codecs(vocabulary.value), np.array([end], CODE)
     for batch in batches:
-        texts = [text or "" for text in batch.column(0).to_pylist()]
-        for start in range(0, len(texts), TEXTS_AT_A_TIME):
-            for ids in codec.encode_all(texts[start:start + TEXTS_AT_A_TIME]):
-                yield np.frombuffer(ids, "<u4").astype(CODE)
-                yield stop
+        for text in batch.column(0):
+            yield _encode(text.as_py() or "", codecs)
+            yield stop
 
 
 def _sequences(tokens: Iterator[np.ndarray], length: int, end: int, block: int = 256) -> Iterator[np.ndarray]:

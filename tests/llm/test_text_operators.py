@@ -179,6 +179,8 @@ def test_training_shards_hold_every_token_once_and_resume(spark, vocabulary):
     codec, stream = byte_bpe.ByteBpe(shared.value), np.concatenate([read[r["slot"]] for r in sorted(rows, key=lambda r: r["sequence"])])
     found = Counter(codec.decode(np.array(list(part), "<u4").tobytes()) for end, part in itertools.groupby(stream, lambda t: t == 50256) if not end)
     assert found == Counter(t for t in texts if t)
+    blanks = spark.createDataFrame([(" " * 1_500_000 + "x",)], "text string")
+    assert training_order.write_in_training_order(blanks, shared, 50256, f"{folder}-blanks", "k").count() == -(-1_500_001 // 1024)
 
 
 def test_language_model_scores(spark, odd_documents):
