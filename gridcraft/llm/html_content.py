@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 
 #: Elements whose content is never text.
 SILENT = "script|style|noscript|template|svg|iframe|select|textarea|title|object|canvas|button"
+#: Those that "/>" leaves empty.  The others hold plain text, in which only an end tag counts.
+EMPTIED = "noscript|template|svg|select|object|canvas|button"
 #: Elements that end a block.
 BLOCK = frozenset("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer "
                   "form h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol p pre section summary table tbody td tfoot th "
@@ -46,7 +48,8 @@ BIAS, WORD_WEIGHT, PARAGRAPH_WORDS, LINK_WEIGHT, HEADING_WEIGHT = -1.0, 0.06, 50
 NEXT_TIE, CONTAINER_TIE = 0.4, 0.4
 
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<silent>{SILENT})\b[^>]*>.*?(?:</(?P=silent)\s*>|\Z)|<[!?][^>]*>"
+    rf"""<!--.*?(?:-->|\Z)|<(?:{EMPTIED})(?=[\s/>])(?:[^>"']++|"[^"]*+"|'[^']*+'){{0,400}}+(?<=/)>"""
+    rf"|<(?P<silent>{SILENT})(?=[\s/>])[^>]*>.*?(?:</(?P=silent)\s*>|\Z)|<[!?][^>]*>"
     r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+'){0,400}+)>|</?[a-z][^>]*>|(?P<text>[^<]++|<)""",
     re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)

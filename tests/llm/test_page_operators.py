@@ -23,6 +23,13 @@ def test_main_text_of_a_page():
     assert [html_content.main_text(h) for h in (None, "", "<p>", "<nav>a b c</nav>", "<a \"" * 50)] == [""] * 5
 
 
+def test_text_after_empty_and_custom_elements_stays():
+    long = ("A long paragraph. " * 20).strip()
+    for element in ('<svg width="1"/>', "<svg/>", '<svg aria-label="a > b" />', "<canvas />", "<button-bar></button-bar>", "<title-card>", "<svg><path/></svg>",
+                    "<script src='a.js'/>var a</script>"):
+        assert html_content.main_text(f"<article>{element}<p>{long}</p><svg></svg><p>{long}</p></article>") == f"{long}\n\n{long}", element
+
+
 def test_cut_is_minimal():
     rng = random.Random(1)
     for _ in range(100):
