@@ -2,8 +2,8 @@
 benchmark passages, encoding.
 
 Every stage reads all that the one before kept and is written to the shared folder, so a
-lost executor costs part of one stage.  Document ids are taken to name documents: of rows
-that repeat an id, the near-duplicate stage keeps one.
+lost executor costs part of one stage.  Ids may be null or repeat: rows are told apart by
+keys of their own.
 """
 
 from __future__ import annotations
@@ -22,11 +22,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group."""
-    groups = simhash_dedup.near_groups(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first_id")).distinct()
-    return (docs.join(first, docs["doc_id"].eqNullSafe(first["first_id"]), "left_semi")
-            .dropDuplicates(["doc_id"]))
+    """One row of every near-duplicate group: the one with the smallest id, and of several
+    with that id the first.  Row keys are written down, so that they stay the same."""
+    path = new_work_dir(spark, "keyed-documents")
+    (docs.select(F.struct("doc_id", F.monotonically_increasing_id().alias("row")).alias("key"), F.struct("*").alias("document"))
+     .write.parquet(path))
+    keyed = spark.read.parquet(path)
+    first = simhash_dedup.near_groups(keyed, "key", "document.text").where("key.row = component_id.row").select("key.row")
+    return keyed.join(first, keyed["key.row"] == first["row"], "left_semi").select("document.*")
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
