@@ -1,19 +1,18 @@
-"""Removing passages that occur earlier in the corpus, by relative Lempel-Ziv parsing.
+"""Removing passages that occur earlier in the corpus, by blocks cut at content-defined anchors.
 
-Every document is parsed into factors: runs of words that some reference block already
-holds.  A factor of at least ``window`` words is a repeat, and its words go.
+A run of at least ``window`` words that stands earlier is a repeat, and its words go.
 
-The reference blocks are cut by content, so equal passages give equal blocks wherever
-they stand: each window of words is anchored at its smallest hashed ``GRAM_WORDS``-gram,
-and neighbouring windows with the same anchor form a block.  All blocks of all documents
-are indexed by anchor, then:
+Blocks are cut by content, so equal passages give equal blocks wherever they stand: each
+window of words is anchored at its smallest hashed ``GRAM_WORDS``-gram, and neighbouring
+windows with the same anchor form a block.  All blocks of all documents are indexed by
+anchor, then:
 
-* a block equal to an earlier one lies inside a factor, and all of it is repeated;
-* a block that shares its anchor with a different block may hold a factor's border; its
-  windows are compared one by one, so factors end at the exact word;
+* a block equal to an earlier one is repeated as a whole;
+* a block that shares its anchor with a different block may hold a repeat's border; its
+  windows are compared one by one, so repeats end at the exact word;
 * every other block holds nothing that occurs elsewhere.
 
-Touching repeats join to one factor.  Earlier means a smaller document id, or the same
+Touching repeats join to one.  Earlier means a smaller document id, or the same
 document and an earlier start.  Equal blocks of one batch are settled before the shuffle,
 so a passage found in a third of all documents sends a few rows per task.
 
