@@ -196,3 +196,10 @@ def test_language_model_scores(spark, odd_documents):
     assert found[10]["bits_per_byte"] < 2.5 < found[200]["bits_per_byte"]
     assert context_mixing.score(odd_documents, F.lit(True)).where("score < 0").count() == odd_documents.count()
     assert context_mixing.score(odd_documents.limit(0), F.lit(False)).count() == 0
+
+
+def test_short_texts_adapt_the_mixing(spark):
+    odd = "zq xv jk qq vz "
+    documents = spark.createDataFrame([(i, _text(100)) for i in range(200)] + [(200, odd), (201, odd * 8), (202, "")], "doc_id bigint, text string")
+    found = {r["doc_id"]: r["score"] for r in context_mixing.score(documents, F.col("doc_id") >= 200).collect()}
+    assert found[201] - found[202] > 0.98 * 8 * (found[200] - found[202])
