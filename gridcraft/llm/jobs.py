@@ -3,6 +3,7 @@ whole published table and returns one row per document or page."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 from datetime import datetime
 
@@ -10,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcraft.jobs.common import REPORT_NOW
-from gridcraft.llm import byte_bpe, context_mixing, decontamination, html_content, quality_rules, simhash_dedup, substring_dedup, training_order, unigram_counts, warc
+from gridcraft.llm import (
+    byte_bpe, context_mixing, decontamination, html_content, quality_rules, simhash_dedup, source_audit, substring_dedup, training_order,
+    unigram_counts, vector_codes, vector_search, warc,
+)
 from gridcraft.session import new_work_dir, use_utc
 from gridcraft.sources.tables import read_table
 
@@ -103,3 +107,26 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents scored by models that nine tenths of them train."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     return context_mixing.score(read_table(spark, tables_dir, "documents"), held_out)
+
+
+def vector_part_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vectors as codes of their parts, with squared errors, also summed over equal labels."""
+    vectors, width = vector_codes.whole_vectors(read_table(spark, tables_dir, "embeddings"), "vec_id", "embedding", "label")
+    books = vector_codes.train_codebooks(vectors, width)
+    path = new_work_dir(spark, "vector-codes")
+    vector_codes.encode(vectors, width, books).write.parquet(path)
+    coded = spark.read.parquet(path)
+    by_label = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return (coded.join(by_label, F.col("label").eqNullSafe(F.col("same")))
+            .select(F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which terms."""
+    return source_audit.audit(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return vector_search.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
