@@ -68,31 +68,34 @@ def range_borders(documents: DataFrame, ranges: int) -> list[bytes]:
     return sorted({terms[len(terms) * n // ranges] for n in range(1, ranges)}) if terms else []
 
 
+COUNTED = "place int, langs array<string>, sources array<string>, sizes array<int>, terms array<binary>, counts array<bigint>, documents array<bigint>"
+
+
 def count_words(documents: DataFrame, borders: list[bytes]) -> DataFrame:
-    """``(place, lang, source, terms, counts, documents)``: what tasks found in each range of terms."""
+    """What tasks found in each range of terms, one row for each task and range: runs of terms
+    that belong to one source, with the number of times and of documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, holders = defaultdict(Counter), defaultdict(Counter)
 
-        def passed_on() -> pa.RecordBatch:
-            keys, terms, times, held, ends = [], [], [], [], [0]
-            for (lang, source), own in counts.items():
+        def passed_on() -> Iterator[pa.RecordBatch]:
+            runs = [[] for _ in range(len(borders) + 1)]
+            for key, own in counts.items():
                 own.pop(b"", None)
-                words, within = sorted(own), holders[lang, source]
+                words = sorted(own)
                 cuts = [0, *[bisect_left(words, b) for b in borders], len(words)]
                 for place, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     if a < b:
-                        keys.append((place, lang, source))
-                        ends.append(ends[-1] + b - a)
-                terms += words
-                times += map(own.__getitem__, words)
-                held += map(within.__getitem__, words)
+                        runs[place].append((key, words[a:b]))
+            for place, found in enumerate(runs):
+                if found:
+                    columns = [[lang for (lang, _), _ in found], [source for (_, source), _ in found], [len(words) for _, words in found],
+                               [w for _, words in found for w in words], [counts[key][w] for key, words in found for w in words],
+                               [holders[key][w] for key, words in found for w in words]]
+                    kinds = [pa.string(), pa.string(), pa.int32(), pa.binary(), pa.int64(), pa.int64()]
+                    yield pa.record_batch([pa.array([place], pa.int32()), *[pa.array([c], pa.list_(k)) for c, k in zip(columns, kinds)]],
+                                          ["place", "langs", "sources", "sizes", "terms", "counts", "documents"])
             counts.clear()
             holders.clear()
-            places, langs, sources = zip(*keys) if keys else ((), (), ())
-            ends = pa.array(ends, pa.int32())
-            lists = [pa.ListArray.from_arrays(ends, pa.array(x, kind)) for x, kind in ((terms, pa.binary()), (times, pa.int64()), (held, pa.int64()))]
-            return pa.record_batch([pa.array(places, pa.int32()), pa.array(langs, pa.string()), pa.array(sources, pa.string()), *lists],
-                                   ["place", "lang", "source", "terms", "counts", "documents"])
 
         for batch in batches:
             for text, lang, source in zip(*[batch.column(c).to_pylist() for c in ("text", "lang", "source")]):
@@ -100,21 +103,19 @@ def count_words(documents: DataFrame, borders: list[bytes]) -> DataFrame:
                 counts[lang, source].update(words)
                 holders[lang, source].update(set(words))
             if sum(map(len, counts.values())) > HELD_WORDS:
-                yield passed_on()
-        yield passed_on()
+                yield from passed_on()
+        yield from passed_on()
 
-    return documents.mapInArrow(count, "place int, lang string, source string, terms array<binary>, counts array<bigint>, documents array<bigint>")
+    return documents.mapInArrow(count, COUNTED)
 
 
 def keep_terms(counted: DataFrame, ranges: int, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``(lang, place, first, terms, sources, totals, counts)``: blocks of kept terms in sorted order
     with the counts of every source that has one of them, source by source, and their sums.
     ``first`` is the ordinal of the first term within its range."""
-    names = ["source", "terms", "counts", "documents"]
-
     def summed(parts: list[pa.Table]) -> pa.Table:
-        table = pa.concat_tables(parts).group_by(["source", "terms"], use_threads=False).aggregate([("counts", "sum"), ("documents", "sum")])
-        return table.rename_columns({"counts_sum": "counts", "documents_sum": "documents"}).select(names)
+        table = pa.concat_tables(parts).group_by(["lang", "source", "terms"], use_threads=False).aggregate([("counts", "sum"), ("documents", "sum")])
+        return table.rename_columns({"counts_sum": "counts", "documents_sum": "documents"}).select(["lang", "source", "terms", "counts", "documents"])
 
     def blocks(place: int, lang: str, table: pa.Table) -> Iterator[pa.RecordBatch]:
         held = table.group_by("terms", use_threads=False).aggregate([("documents", "sum")])
@@ -139,24 +140,25 @@ def keep_terms(counted: DataFrame, ranges: int, min_documents: int = MIN_DOCUMEN
                                   ["lang", "place", "first", "terms", "sources", "totals", "counts"])
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, parts, size = None, [], 0
+        """All rows of a task are of one range."""
+        place, parts, size = None, [], 0
         for batch in batches:
-            for n, own in enumerate(zip(batch.column("place").to_pylist(), batch.column("lang").to_pylist())):
-                if own != key:
-                    if parts:
-                        yield from blocks(*key, summed(parts))
-                    key, parts, size = own, [], 0
-                row = batch.slice(n, 1)
-                lists = [row.column(c).flatten() for c in names[1:]]
-                parts.append(pa.table([pa.repeat(row.column("source")[0], len(lists[0])), *lists], names))
-                size += len(lists[0])
+            for n in range(batch.num_rows):
+                row = {c: batch.column(c)[n] for c in batch.schema.names}
+                place = row.pop("place").as_py()
+                own = pa.array(np.repeat(np.arange(len(row["sizes"])), row["sizes"].values.to_numpy()))
+                parts.append(pa.table({"lang": row["langs"].values.take(own), "source": row["sources"].values.take(own),
+                                       **{c: row[c].values for c in ("terms", "counts", "documents")}}))
+                size += len(own)
                 if size > 4 * HELD_WORDS:
                     parts = [summed(parts)]
                     size = len(parts[0])
         if parts:
-            yield from blocks(*key, summed(parts))
+            table = summed(parts)
+            for lang in pc.unique(table["lang"]).to_pylist():
+                yield from blocks(place, lang, table.filter(pc.equal(table["lang"], lang)))
 
-    return (counted.repartitionById(ranges, F.col("place")).sortWithinPartitions("place", "lang")
+    return (counted.repartitionById(ranges, F.col("place"))
             .mapInArrow(build, "lang string, place int, first bigint, terms array<string>, sources array<string>, totals array<bigint>, counts array<bigint>"))
 
 
