@@ -79,8 +79,12 @@ def month_start(c: Column | str) -> Column:
     return F.trunc(F.to_date(_col(c)), "month")
 
 
-def shift_months(c: Column | str, n: int) -> Column:
-    return F.add_months(_col(c), n)
+def shift_period(c: Column | str, n: int, unit: str = "month") -> Column:
+    """A date ``n`` days, months or years later (earlier if negative).  The last days of long
+    months move to the end of shorter ones."""
+    if unit == "day":
+        return F.date_add(_col(c), n)
+    return F.add_months(_col(c), {"month": 1, "year": 12}[unit] * n)
 
 
 def month_spine(spark: SparkSession, start: str | date, end_exclusive: str | date,
@@ -125,6 +129,12 @@ RESOLUTIONS = {
 }
 
 
+def time_bucket(c: Column | str, width: str = "15 minutes") -> Column:
+    """Start of the time span of the given width that holds a time.  Spans begin at whole
+    multiples of the width; a time on a border belongs to the later one."""
+    return F.window(_col(c), width)["start"]
+
+
 def partition_names(resolution: str) -> list[str]:
     return [name for name, _ in RESOLUTIONS[resolution.upper()]]
 

@@ -3,6 +3,7 @@ backfills and exports."""
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +23,11 @@ from gridcraft.session import new_work_dir
 from gridcraft.sources.cursor import CursorStore
 from gridcraft.sources.files import write_locale_csv
 from gridcraft.sources.lake import (
-    DatasetSpec, delete_range, merge_into_event_time, read_dataset, read_range,
-    upsert_partitions, write_event_time,
+    DatasetSpec, delete_range, merge_into_event_time, publish_table, read_dataset, read_range,
+    upsert_partitions,
 )
 from gridcraft.sources.lake import read_partition as read_stored_partition
-from gridcraft.sources.tables import read_table
+from gridcraft.sources.tables import read_table, select_range
 from gridcraft.streaming.event_time import merge_stream, with_text_partitions, write_ingest_time
 from gridcraft.streaming.extract import extract_by_id, extract_by_time
 
@@ -67,10 +68,29 @@ def extract_telemetry_by_id(spark: SparkSession, tables_dir: str, out_dir: str |
 EXTRACT_TELEMETRY_BY_ID_SQL = "SELECT DISTINCT ID, Timestamp, Tag, Value, Inserted FROM sensor_readings WHERE ID > 0"
 
 
+def extract_telemetry_by_time(spark: SparkSession, tables_dir: str, cursor_start: datetime = datetime(2023, 1, 1, tzinfo=UTC),
+                              now: datetime = datetime(2025, 1, 1, tzinfo=UTC), span: timedelta = timedelta(days=5),
+                              stop_after_groups: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Extract telemetry by the time the source stored it, in slices up to 5 minutes behind
+    ``now``, resuming from the saved cursor; returns the landed rows."""
+    start(spark)
+    out = out_dir or new_work_dir(spark, "telemetry-slices")
+    extract_by_time(read_table(spark, tables_dir, "sensor_readings"), "Inserted", CursorStore(spark, f"{out}/cursor"), f"{out}/ingest",
+                    cursor_start, now, span=span, delay=timedelta(minutes=5), records_per_file=1_000_000, stop_after_groups=stop_after_groups)
+    schema = with_text_partitions(schemas.SENSOR_READINGS, ["rev_slice"])
+    return spark.read.schema(schema).parquet(f"{out}/ingest").select(*SENSOR_COLUMNS)
+
+
+EXTRACT_TELEMETRY_BY_TIME_SQL = """
+SELECT DISTINCT ID, Timestamp, Tag, Value, Inserted FROM sensor_readings
+WHERE Inserted >= TIMESTAMPTZ '2023-01-01 00:00:00+00' AND Inserted < TIMESTAMPTZ '2024-12-31 23:55:00+00'
+"""
+
+
 STREAM_TELEMETRY_SCHEMA = with_text_partitions(schemas.SENSOR_READINGS, ["arrival_day"])
 
 
-def stream_telemetry(spark: SparkSession, out: str, max_files_per_trigger: int = 400) -> int:
+def stream_telemetry(spark: SparkSession, out: str, max_files_per_trigger: int = 1000) -> int:
     """Stream the telemetry landed in ``out/stream`` into the hourly event-time
     table ``out/events`` (new records appended to the hours they belong to)."""
     spec = telemetry_spec(f"{out}/events")
@@ -139,7 +159,7 @@ INGEST_PRODUCTION_SCHEMA = with_text_partitions(schemas.PRODUCTION_FEED, ["arriv
 
 
 def production_to_event_time(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                             max_files_per_trigger: int = 400) -> DataFrame:
+                             max_files_per_trigger: int = 1000) -> DataFrame:
     """Land the production feed by arrival day and stream it into the hourly
     event-time table: stored rows stay, new distinct records are added, touched
     hour partitions are staged and replaced."""
@@ -253,37 +273,43 @@ SELECT * FROM i WHERE NOT EXISTS (SELECT 1 FROM s WHERE {" AND ".join(f"s.{c} IS
 
 # ---------------------------------------------------------------- published monthly table
 
-MONTH_TABLE_SCHEMA = T.StructType([
-    T.StructField("Month", T.DateType(), True),
-    T.StructField("MunicipalityNo", T.StringType(), True),
-    *[T.StructField(c, T.DoubleType(), True) for c in reports.MUNICIPALITY_MONTH_MEASURES],
-])
-
-
 def delete_month_range(spark: SparkSession, tables_dir: str, first: date = date(2023, 3, 1),
                        last: date = date(2023, 5, 1), out_dir: str | None = None) -> DataFrame:
-    """Publish the monthly municipality table (filed by year), delete the months
-    ``first`` to ``last`` inclusive, and return the table after the deletion.
-
-    Only year partitions holding deleted months are rewritten; the real count of
-    deleted rows is computed (see ``delete_months``).
-    """
+    """Publish the monthly municipality table, filed by month, delete the months ``first``
+    to ``last`` inclusive, and return the table after the deletion."""
     start(spark)
     out = out_dir or new_work_dir(spark, "month-table")
     table = reports.municipality_month_report(production_events(spark, tables_dir),
                                               "2023-01-01", "2025-01-01")
-    spec = DatasetSpec(f"{out}/table", MONTH_TABLE_SCHEMA, "Month", partition_by=("year",))
-    write_event_time(table.withColumn("year", F.date_format("Month", "yyyy")), spec)
-    remaining, _ = delete_months(spark, spec, first, last, f"{out}/_stage")
-    return remaining.select(*MONTH_TABLE_SCHEMA.names)
+    schema = f"published_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE SCHEMA {schema} LOCATION '{out}/{schema}'")
+    name = f"{schema}.municipality_months"
+    publish_table(table.withColumn("period", F.date_format("Month", "yyyy-MM")), name, ["period"])
+    remaining, _ = delete_months(spark, name, first, last, f"{out}/_stage")
+    return remaining.select("Month", "MunicipalityNo", *reports.MUNICIPALITY_MONTH_MEASURES)
+
+
+def published_month_range(spark: SparkSession, tables_dir: str, first: date = date(2023, 6, 1), end: date = date(2024, 1, 1)) -> DataFrame:
+    """Monthly wind and solar production of a span of months from the published table, newest
+    month first."""
+    start(spark)
+    published = new_work_dir(spark, "published-months")
+    reports.municipality_month_report(production_events(spark, tables_dir), "2023-01-01", "2025-01-01").write.parquet(published)
+    columns = ["Month", "MunicipalityNo", "OnshoreWindPower", "OffshoreWindPower", "SolarPower"]
+    return select_range(spark, spark.read.parquet(published), columns, "Month", first, end, newest_first=True)
+
+
+PUBLISHED_MONTH_RANGE_SQL = f"""
+SELECT Month, MunicipalityNo, OnshoreWindPower, OffshoreWindPower, SolarPower FROM ({MUNICIPALITY_MONTH_REPORT_SQL})
+WHERE Month >= DATE '2023-06-01' AND Month < DATE '2024-01-01'
+"""
 
 
-def delete_months(spark: SparkSession, spec: DatasetSpec, first: date, last: date,
+def delete_months(spark: SparkSession, name: str, first: date, last: date,
                   stage_root: str) -> tuple[DataFrame, int]:
-    """Delete rows whose ``Month`` lies in ``[first, last]``; returns the table
-    and the number of rows deleted."""
-    m = F.col("Month")
-    return delete_range(spark, spec, (m >= F.lit(first)) & (m <= F.lit(last)), stage_root)
+    """Delete the rows of a table filed by ``period`` whose ``Month`` lies in
+    ``[first, last]``; returns the table and the number of rows deleted."""
+    return delete_range(spark, name, ["period"], F.col("Month").between(first, last), stage_root)
 
 
 DELETE_MONTH_RANGE_SQL = f"""
@@ -433,7 +459,7 @@ def extract_gas_by_revision(spark: SparkSession, tables_dir: str,
     start(spark)
     out = out_dir or new_work_dir(spark, "gas-extract")
     extract_by_time(read_table(spark, tables_dir, "gas_allocations"), "REV_DATE",
-                    CursorStore(spark, f"{out}/cursor"), f"{out}/ingest", cursor_start, now, slices_per_job=8)
+                    CursorStore(spark, f"{out}/cursor"), f"{out}/ingest", cursor_start, now)
     schema = with_text_partitions(schemas.GAS_ALLOCATIONS, ["rev_slice"])
     return spark.read.schema(schema).parquet(f"{out}/ingest").select(*schemas.GAS_ALLOCATIONS.names)
 

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridcraft.jobs.common import PRODUCTION_EVENTS_SQL, production_events, start
-from gridcraft.plans import production
+from gridcraft.plans import feeds, production, reports
 from gridcraft.plans.emissions import plant_readings
+from gridcraft.session import new_work_dir
+from gridcraft.sources.lake import DatasetSpec, read_dataset, upsert_partitions
 from gridcraft.sources.tables import read_table
 
 
@@ -187,3 +193,80 @@ SELECT date_trunc('month', HourUTC)::DATE AS Month, PartyID, any_value(n.BA_FULD
        count(DISTINCT GSRN) AS Plants, coalesce(sum(Qnt), 0) / 1000 AS MWh
 FROM r LEFT JOIN p USING (rn) LEFT JOIN (SELECT DISTINCT stmp_id, BA_FULDT_NAVN FROM actors) n ON n.stmp_id = PartyID GROUP BY 1, 2
 """
+
+
+def plant_full_load_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly full-load hours and capacity factor per plant, from each plant-hour's latest reading."""
+    start(spark)
+    arrivals = feeds.plant_feed_with_arrival(read_table(spark, tables_dir, "production_feed")).where("GSRN IS NOT NULL")
+    latest = arrivals.groupBy("GSRN", "HourUTC").agg(F.max(F.struct("ingested_at", "Qnt"))["Qnt"].alias("Qnt"))
+    return production.full_load_hours(latest, read_table(spark, tables_dir, "assets"))
+
+
+PLANT_FULL_LOAD_HOURS_SQL = """
+WITH f AS (SELECT PROD_GSRN AS GSRN, try_strptime(UTC_HOUR_TEXT_FULL, '%Y.%m.%d %H:%M:%S') AS HourUTC,
+                  TRY_CAST(replace(READING_VALUE, ',', '.') AS DOUBLE) AS Qnt, ingested_at FROM production_feed WHERE PROD_GSRN <> 'null'),
+r AS (SELECT GSRN, HourUTC, arg_max(Qnt, (ingested_at, Qnt)) AS Qnt FROM f WHERE HourUTC IS NOT NULL AND Qnt IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT r.*, (SELECT arg_max(struct_pack(kw := PRA_INST_EL_KW), (valid_fra, stmp_id)).kw FROM assets a WHERE a.PRA_GSRN = r.GSRN
+                   AND a.valid_fra <= r.HourUTC AND (a.valid_til IS NULL OR r.HourUTC < a.valid_til)) AS k FROM r),
+p AS (SELECT *, CASE WHEN k > 0 THEN k END AS kW FROM c)
+SELECT GSRN, year(HourUTC)::INT AS Year, count(kW) AS Hours, count(*) - count(kW) AS HoursWithoutCapacity,
+       sum(Qnt / kW) AS FullLoadHours, sum(Qnt / kW) / nullif(count(kW), 0) AS CapacityFactor
+FROM p GROUP BY 1, 2
+"""
+
+
+PUBLISHED_SCHEMA = T.StructType([
+    T.StructField("Day", T.DateType(), True),
+    T.StructField("PriceArea", T.StringType(), True),
+    T.StructField("MainEnergy", T.StringType(), True),
+    T.StructField("kWh", T.DoubleType(), True),
+    T.StructField("Hours", T.LongType(), True),
+    T.StructField("PublishedAt", T.TimestampType(), True),
+])
+
+
+def publish_days(days: DataFrame, spec: DatasetSpec, at: datetime, stage_root: str) -> int:
+    """Put daily figures into the published table, replacing those with the same day, area and
+    energy; only months that hold one are rewritten."""
+    def newest(rows: DataFrame) -> DataFrame:
+        keys = ["Day", "PriceArea", "MainEnergy", *spec.partition_cols]
+        return rows.groupBy(*keys).agg(F.max(F.struct("PublishedAt", "kWh", "Hours")).alias("now")).select(*keys, "now.*")
+
+    return upsert_partitions(spec.with_partitions(days.withColumn("PublishedAt", F.lit(at))), spec, newest, stage_root)
+
+
+def published_spec(path: str) -> DatasetSpec:
+    """Daily production as published, filed by month."""
+    return DatasetSpec(path, PUBLISHED_SCHEMA, "Day", "MONTH")
+
+
+def republish_late_production(spark: SparkSession, tables_dir: str, published: datetime = datetime(2024, 4, 1, tzinfo=timezone.utc),
+                              now: datetime = datetime(2024, 7, 1, tzinfo=timezone.utc), out_dir: str | None = None) -> DataFrame:
+    """Bring the daily production published at ``published`` up to date at ``now``; returns the
+    replaced and added figures with the old ones."""
+    start(spark)
+    out = out_dir or new_work_dir(spark, "published-days")
+    feed = read_table(spark, tables_dir, "production_feed")
+    spec = published_spec(f"{out}/days")
+    if read_dataset(spark, spec).isEmpty():
+        known = reports.local_day_production(feeds.production_events(feed.where(F.col("ingested_at") < F.lit(published))))
+        publish_days(known, spec, published, f"{out}/_stage")
+    changes, path = production.late_changes(feed, published, now), new_work_dir(spark, "late-changes")
+    changes.write.parquet(path)
+    changes = spark.read.schema(changes.schema).parquet(path)
+    publish_days(changes.select("Day", "PriceArea", "MainEnergy", "kWh", "Hours"), spec, now, f"{out}/_stage")
+    return changes
+
+
+REPUBLISH_LATE_PRODUCTION_SQL = """
+WITH e AS (SELECT UTC_HOUR_TEXT_FULL, TYPE_OF_MP, CHILD_TYPE_OF_MP, PROD_POWER_TYPE, CURRENT_MERGE_MUNICIPALITY_CODE, PRICE_AREA_CODE,
+                  PROD_HOVED_ENERGI, PROD_GSRN, PROD_VRK_TYPE, PROD_EFF_CAT, OFFSHORE, READING_VALUE, min(ingested_at) AS arrived
+           FROM production_feed WHERE ingested_at < TIMESTAMPTZ '2024-07-01 00:00:00+00' GROUP BY ALL),
+d AS (SELECT CAST(timezone('Europe/Copenhagen', try_strptime(UTC_HOUR_TEXT_FULL, '%Y.%m.%d %H:%M:%S') AT TIME ZONE 'UTC') AS DATE) AS Day,
+             PRICE_AREA_CODE AS PriceArea, PROD_HOVED_ENERGI AS MainEnergy, UTC_HOUR_TEXT_FULL AS h,
+             TRY_CAST(replace(READING_VALUE, ',', '.') AS DOUBLE) AS q, arrived >= TIMESTAMPTZ '2024-04-01 00:00:00+00' AS late FROM e)
+SELECT Day, PriceArea, MainEnergy, CASE WHEN count(*) FILTER (NOT late) > 0 THEN coalesce(sum(q) FILTER (NOT late), 0) END AS OldKWh,
+       coalesce(sum(q), 0) AS kWh, count(DISTINCT h) AS Hours, count(*) FILTER (late) AS AddedEvents
+FROM d WHERE Day IS NOT NULL AND PriceArea IS NOT NULL AND MainEnergy IS NOT NULL GROUP BY 1, 2, 3 HAVING count(*) FILTER (late) > 0
+"""

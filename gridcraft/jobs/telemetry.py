@@ -155,3 +155,32 @@ w AS (SELECT Tag, Timestamp, Value, ID, Inserted FROM r
       QUALIFY row_number() OVER (PARTITION BY Tag, Timestamp ORDER BY Inserted DESC, ID DESC) = 1)
 SELECT w.*, v.Versions FROM w JOIN v USING (Tag, Timestamp)
 """
+
+
+def flow_meter_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily gas volume per flow meter."""
+    values = (_readings(spark, tables_dir).groupBy("Tag", "Timestamp")
+              .agg(F.max(F.struct("Inserted", "ID", "Value"))["Value"].alias("Value")))
+    return P.flow_meter_daily_volume(values, read_table(spark, tables_dir, "tag_master"))
+
+
+FLOW_METER_DAILY_VOLUME_SQL = """
+WITH w AS (SELECT Tag, Timestamp AT TIME ZONE 'UTC' AS t, Value FROM sensor_readings
+           WHERE Tag IN (SELECT InfoPunkt FROM tag_master WHERE twDimT = 'Nm3/h')
+           QUALIFY row_number() OVER (PARTITION BY Tag, Timestamp ORDER BY Inserted DESC, ID DESC) = 1),
+n AS (SELECT *, lead(t) OVER (PARTITION BY Tag ORDER BY t) AS e FROM w),
+d AS (SELECT *, unnest(generate_series(date_trunc('day', t), date_trunc('day', e), INTERVAL 1 DAY)) AS day FROM n WHERE e > t AND Value IS NOT NULL),
+h AS (SELECT Tag, day::DATE AS Day, Value, date_diff('microseconds', greatest(t, day), least(e, day + INTERVAL 1 DAY)) / 3600e6 AS hours FROM d)
+SELECT Tag, Day, sum(Value * hours) AS VolumeNm3, sum(hours) AS KnownHours FROM h WHERE hours > 0 GROUP BY 1, 2
+"""
+
+
+def telemetry_quarter_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Telemetry in 15-minute buckets, the resolution at which balances are settled."""
+    return P.telemetry_buckets(_readings(spark, tables_dir))
+
+
+TELEMETRY_QUARTER_HOURS_SQL = """
+SELECT Tag, time_bucket(INTERVAL 15 MINUTE, Timestamp AT TIME ZONE 'UTC') AS Start, count(*) AS Readings, avg(Value) AS Mean, min(Value) AS Low, max(Value) AS High
+FROM (SELECT DISTINCT * FROM sensor_readings) GROUP BY 1, 2
+"""

@@ -9,12 +9,15 @@ Category matches are exact and case-sensitive, as the feed delivers them.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcraft.functions.numbers import contains_or_false
+from gridcraft.functions.numbers import contains_or_false, decimal_comma_number
 from gridcraft.functions.rules import classify
-from gridcraft.operators.frames import cell_sum, pivot_mean, pivot_sum, sum_by
+from gridcraft.functions.timefmt import local_date, parse_time
+from gridcraft.operators.frames import cell_sum, pivot_mean, pivot_sum, sum_by, total_or_zero
 
 HOUR_AREA = ["HourUTC", "PriceArea"]
 
@@ -186,3 +189,44 @@ def co2_intensity_monthly(declared: DataFrame, renewables: list[tuple[DataFrame,
         F.coalesce(F.sum("d"), zero).alias("DeclaredMWh"), (F.coalesce(F.sum("r"), zero) / 1000).alias("RenewableMWh"),
         F.coalesce(F.sum("c"), zero).alias("CO2Kg"))
     return sums.withColumn("GramsPerKWh", F.try_divide("CO2Kg", F.col("DeclaredMWh") + F.col("RenewableMWh")))
+
+
+def full_load_hours(readings: DataFrame, assets: DataFrame) -> DataFrame:
+    """Full-load hours and capacity factor per plant and UTC year.
+
+    ``readings`` hold one row per ``GSRN`` and ``HourUTC``.  Each is divided by the capacity
+    registered at its hour: that of the version valid then, the latest to begin if several are.
+    A capacity that is null or not above 0 counts as none.  A plant's versions are few, so they
+    travel as one list per plant and the readings are aggregated without being multiplied.
+    """
+    versions = (assets.where("PRA_GSRN IS NOT NULL").groupBy(F.col("PRA_GSRN").alias("GSRN"))
+                .agg(F.collect_set(F.struct("valid_fra", "stmp_id", "PRA_INST_EL_KW", "valid_til")).alias("versions")))
+    hour = F.col("HourUTC")
+    valid = F.array_max(F.filter("versions", lambda v: (v["valid_fra"] <= hour) & (v["valid_til"].isNull() | (hour < v["valid_til"]))))
+    capacity = valid["PRA_INST_EL_KW"]
+    yearly = (readings.join(versions, "GSRN", "left").select("GSRN", F.year("HourUTC").alias("Year"), "Qnt", F.when(capacity > 0, capacity).alias("kW"))
+              .groupBy("GSRN", "Year").agg(F.count("kW").alias("Hours"), F.count_if(F.col("kW").isNull()).alias("HoursWithoutCapacity"),
+                                           F.sum(F.col("Qnt") / F.col("kW")).alias("FullLoadHours")))
+    return yearly.withColumn("CapacityFactor", F.try_divide("FullLoadHours", "Hours"))
+
+
+def late_changes(feed: DataFrame, published: datetime, now: datetime) -> DataFrame:
+    """Daily production that events arriving from ``published`` up to ``now`` have changed.
+
+    ``feed`` holds raw rows; an event arrives with the first of its equal records.  Old and
+    new figures come from one pass: per day, area and main energy, the sum over all events and
+    over those known at ``published``.
+    """
+    record = [c for c in feed.columns if c != "ingested_at"]
+    events = (feed.where(F.col("ingested_at") < F.lit(now)).groupBy(*record).agg(F.min("ingested_at").alias("arrived"))
+              .select(local_date(parse_time("UTC_HOUR_TEXT_FULL")).alias("Day"), F.col("PRICE_AREA_CODE").alias("PriceArea"),
+                      F.col("PROD_HOVED_ENERGI").alias("MainEnergy"), "UTC_HOUR_TEXT_FULL", decimal_comma_number("READING_VALUE").alias("Qnt"),
+                      (F.col("arrived") >= F.lit(published)).alias("late")).dropna(subset=["Day", "PriceArea", "MainEnergy"]))
+    keys = ["Day", "PriceArea", "MainEnergy"]
+    hourly = events.groupBy(*keys, "UTC_HOUR_TEXT_FULL").agg(
+        F.sum("Qnt").alias("kWh"), F.sum(F.when(~F.col("late"), F.col("Qnt"))).alias("old"),
+        F.count_if(~F.col("late")).alias("known"), F.count_if("late").alias("added"))
+    return (hourly.groupBy(*keys)
+            .agg(F.when(F.sum("known") > 0, total_or_zero("old")).alias("OldKWh"), total_or_zero("kWh").alias("kWh"),
+                 F.count("*").alias("Hours"), F.sum("added").alias("AddedEvents"))
+            .where("AddedEvents > 0"))

@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridcraft.functions.timefmt import day_spine
+from gridcraft.functions.timefmt import day_spine, time_bucket
 from gridcraft.operators.frames import duplicate_rows
 
 HOUR_MICROS = 3_600_000_000
@@ -164,3 +164,32 @@ def leak_signals(readings: DataFrame, tag_master: DataFrame, window_hours: int =
     return out.select("Station", "HourUTC", "Pressure", "PressureBaseline", "PressureZ",
                       "Flow", "FlowBaseline", "FlowZ",
                       F.coalesce(leak, F.lit(False)).alias("Leak"))
+
+
+def flow_meter_daily_volume(current: DataFrame, tag_master: DataFrame) -> DataFrame:
+    """Gas volume per flow meter and UTC day from readings at irregular times.
+
+    ``current`` holds one value per tag and time.  A reading in Nm3/h holds until the tag's next
+    one, the last for no time, and the flow is unknown while a null holds.  The next reading is
+    looked up within the tag's month; only the last of each month takes the first reading of
+    the tag's next month with any.  So no task gets all readings of one tag.
+    """
+    meters = tag_master.where(F.col("twDimT") == "Nm3/h").select(F.col("InfoPunkt").alias("Tag")).distinct()
+    readings = current.join(meters, "Tag", "left_semi").select("Tag", "Timestamp", "Value", F.date_trunc("month", "Timestamp").alias("Month"))
+    firsts = readings.groupBy("Tag", "Month").agg(F.min("Timestamp").alias("first"))
+    later = firsts.select("Tag", "Month", F.lead("first").over(Window.partitionBy("Tag").orderBy("Month")).alias("later"))
+    within = F.lead("Timestamp").over(Window.partitionBy("Tag", "Month").orderBy("Timestamp"))
+    spans = (readings.withColumn("next", within).join(later, ["Tag", "Month"])
+             .select("Tag", "Value", F.col("Timestamp").alias("begin"), F.coalesce("next", "later").alias("end"))
+             .where("Value IS NOT NULL AND end > begin"))
+    daily = spans.withColumn("Day", F.explode(F.sequence(F.to_date("begin"), F.to_date("end"))))
+    seconds = (F.unix_micros(F.least("end", F.to_timestamp(F.date_add("Day", 1)))) - F.unix_micros(F.greatest("begin", F.to_timestamp("Day")))) / 1e6
+    return (daily.withColumn("hours", seconds / 3600).where("hours > 0").groupBy("Tag", "Day")
+            .agg(F.sum(F.col("Value") * F.col("hours")).alias("VolumeNm3"), F.sum("hours").alias("KnownHours")))
+
+
+def telemetry_buckets(readings: DataFrame, width: str = "15 minutes") -> DataFrame:
+    """Count, mean, minimum and maximum of each tag's readings per time span of ``width``;
+    whole-row repeats count once, null values only in the count."""
+    return (readings.distinct().groupBy("Tag", time_bucket("Timestamp", width).alias("Start"))
+            .agg(F.count("*").alias("Readings"), F.avg("Value").alias("Mean"), F.min("Value").alias("Low"), F.max("Value").alias("High")))

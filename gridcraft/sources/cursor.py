@@ -1,8 +1,9 @@
-"""Job cursors: the last processed id or revision time, kept in the lake.
+"""Job cursors: the last processed id or revision time, kept beside the data.
 
-Each save appends a new one-row version (never rewrites the old ones), so a crash
-while saving leaves the previous cursor readable.  Loading takes the newest
-version.  Values are kept as text and typed by the caller.
+Each save is one small file under a new name, moved into place when it is complete, so a
+crash while saving leaves the previous cursor readable.  Loading takes the newest file.
+Files go through Hadoop's file systems, so the folder may be in any store that Spark
+reaches, and a save costs no Spark job.  Values are kept as text and typed by the caller.
 """
 
 from __future__ import annotations
@@ -11,37 +12,48 @@ import time
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from gridcraft.sources.lake import read_parquet_or_empty
-
-CURSOR_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType(), False),
-    T.StructField("value", T.StringType(), True),
-])
 
 
 class CursorStore:
-    """A cursor saved as versioned rows below ``path``."""
+    """A cursor saved as numbered files below ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._files = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
         self._last = 0
 
-    def _rows(self):
-        return read_parquet_or_empty(self.spark, self.path, CURSOR_SCHEMA)
+    def _at(self, name: str):
+        return self._hadoop.Path(f"{self.path}/{name}" if name else self.path)
 
     def load_text(self) -> str | None:
-        last = self._rows().orderBy(F.col("seq").desc()).limit(1).collect()
-        return last[0]["value"] if last else None
+        if not self._files.exists(self._at("")):
+            return None
+        names = [s.getPath().getName() for s in self._files.listStatus(self._at(""))]
+        saved = max((n for n in names if n.isdigit()), default=None)
+        if saved is None:
+            return None
+        source = self._files.open(self._at(saved))
+        try:
+            return self.spark._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+        finally:
+            source.close()
 
     def save_text(self, value: str) -> None:
-        """One small write; versions are numbered by the time they are saved."""
-        seq = self._last = max(time.time_ns(), self._last + 1)
-        (self.spark.createDataFrame([(seq, value)], CURSOR_SCHEMA)
-         .coalesce(1).write.mode("append").parquet(self.path))
+        """Versions are numbered by the time they are saved; one that this object saved
+        before is removed."""
+        before, self._last = self._last, max(time.time_ns(), self._last + 1)
+        unfinished = self._at(f"_{self._last:020d}")
+        target = self._files.create(unfinished, False)
+        try:
+            target.write(bytearray(value, "utf-8"))
+        finally:
+            target.close()
+        if not self._files.rename(unfinished, self._at(f"{self._last:020d}")):
+            raise OSError(f"could not save a cursor in {self.path}")
+        if before:
+            self._files.delete(self._at(f"{before:020d}"), False)
 
     def load_int(self, default: int) -> int:
         v = self.load_text()

@@ -6,7 +6,8 @@ built-in expressions so the work stays inside whole-stage code generation.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +61,37 @@ def read_locale_csv(spark: SparkSession, path: str, columns: Sequence[str],
     return df.select(*keep) if keep else df
 
 
+def read_delivered_csv(spark: SparkSession, path: str, columns: Sequence[str], number_cols: Sequence[str] = (),
+                       encoding: str = LATIN_1, sep: str = ";") -> DataFrame:
+    """Semicolon text files that each name their columns in a header line of their own.
+
+    A file's columns are found by name, so their order may differ between files, further
+    columns are left out, and a missing one is null.  Fields are text as delivered (quotes
+    inside quoted fields are doubled, an empty field is null); ``number_cols`` are read with
+    a decimal comma, and text that is not a number is null.  A record is one line.
+
+    Only the distinct header lines pass through the driver.  Every line is then parsed by the
+    header of its file.
+    """
+    lines = spark.read.text(path).select(
+        F.decode(F.col("value").cast("binary"), encoding).alias("line"), F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("place"))
+    headers = lines.where("start = 0").groupBy("file").agg(F.min_by("line", "place").alias("header"))
+    layouts = headers.select("header").distinct().collect()
+    if not layouts:
+        return spark.createDataFrame([], T.StructType([T.StructField(c, T.DoubleType() if c in number_cols else T.StringType()) for c in columns]))
+    parsed = F.lit(None)
+    options = {"sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+    for (header,) in layouts:
+        names = next(csv.reader([header], delimiter=sep))
+        layout = T.StructType([T.StructField(f"c{n}", T.StringType()) for n in range(len(names))])
+        record = F.from_csv("line", F.lit(layout.toDDL()), options)
+        fields = [F.nullif(record[f"c{names.index(c)}"], F.lit("")) if c in names else F.lit(None).cast("string") for c in columns]
+        parsed = F.when(F.col("header") == header, F.struct(*[f.alias(c) for f, c in zip(fields, columns)])).otherwise(parsed)
+    records = lines.join(headers, "file").where(F.col("line") != F.col("header")).select(parsed.alias("record")).select("record.*")
+    return records.withColumns({c: decimal_comma_number(c) for c in number_cols})
+
+
 def to_locale_text(df: DataFrame, time_format: str = SQL_TIME_FORMAT,
                    decimal_sep: str = ",", keep: Sequence[str] = ()) -> DataFrame:
     """Every column as text: times formatted, numbers plain with ``decimal_sep``.
@@ -127,3 +159,26 @@ def validate_records(raw: DataFrame, schema: T.StructType, required: Sequence[st
     valid = tagged.where("_ok").select(*[F.col("_rec")[f].alias(f) for f in schema.names])
     rejected = tagged.where(~F.col("_ok")).select(text_col)
     return valid, rejected
+
+
+def read_json_arrays(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
+    """The objects of JSON files that each hold one array of records.
+
+    Every field keeps its JSON type (``variant``), so a check can tell the text ``"1"`` from
+    the number ``1``.  A file that is not JSON gives one row with its text in ``malformed``.
+    """
+    schema = T.StructType([*[T.StructField(f, T.VariantType()) for f in fields], T.StructField("malformed", T.StringType())])
+    return spark.read.schema(schema).option("multiLine", True).option("columnNameOfCorruptRecord", "malformed").json(path)
+
+
+def is_text(value: Column) -> Column:
+    """Whether a ``variant`` holds text."""
+    return F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(False))
+
+
+def first_invalid_field(rules: Mapping[str, Callable[[Column], Column]]) -> Column:
+    """The first field, in the rules' order, whose rule does not hold; null for valid records.
+
+    A rule maps a column to a condition.  A condition that is null does not hold.
+    """
+    return F.coalesce(*[F.when(~F.coalesce(rule(F.col(name)), F.lit(False)), F.lit(name)) for name, rule in rules.items()])

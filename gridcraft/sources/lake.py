@@ -5,15 +5,18 @@ values are text (``year=2023/month=01/...``) and are always read back with an
 explicit text type, so a table read and written again keeps its folder names.
 
 Writes replace only the partitions that receive rows (dynamic partition
-overwrite).  Merges stage their output in the shared folder before any partition
-is replaced, so a crash between the two steps can be recovered from the stage.
+overwrite).  Spark does that by removing a partition's folder and then moving the new
+one into place, so a crash between the two loses the partition.  Merges, upserts and
+deletes therefore stage their output first and note where it is beside the table
+(``<table>.replacing``).  Whatever changes the table next first completes a
+replacement that was noted and not finished (``repair``).
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +29,7 @@ from gridcraft.functions.timefmt import (
     partition_key_text, partition_names, partition_texts, time_key_text,
 )
 from gridcraft.operators.joins import new_rows
+from gridcraft.sources.cursor import CursorStore
 
 
 @dataclass(frozen=True)
@@ -142,13 +146,17 @@ def distribute_for_write(df: DataFrame, parts: Sequence[str], files_per_partitio
 
 
 def write_event_time(df: DataFrame, spec: DatasetSpec, files_per_partition: int = 1,
-                     max_records_per_file: int | None = None) -> None:
-    """Replace the partitions that receive rows; leave all others untouched."""
+                     max_records_per_file: int | None = None, mode: str = "overwrite") -> None:
+    """Replace the partitions that receive rows; leave all others untouched.
+
+    ``mode="append"`` adds files instead.  For a new table it does the same in a third of
+    the time, as no folder has to be swapped.
+    """
     out = df.select(*[f.name for f in spec.full_schema.fields])
     parts = spec.partition_cols
     if parts:
         out = distribute_for_write(out, parts, files_per_partition)
-    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**TASK_COMMIT)
+    writer = out.write.mode(mode).option("partitionOverwriteMode", "dynamic").options(**TASK_COMMIT)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     if parts:
@@ -167,10 +175,6 @@ def write_keyed(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None
 NULL_PART = "\u0002"
 
 
-#: How Parquet folders name a null partition value.
-NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-
-
 def _key_list(rows: Sequence[tuple]) -> list[str]:
     return ["\u0001".join(NULL_PART if v is None else str(v) for v in r) for r in rows]
 
@@ -184,6 +188,37 @@ def touched_partitions(df: DataFrame, parts: Sequence[str]) -> list[tuple]:
     return [tuple(r) for r in df.select(*parts).distinct().collect()]
 
 
+#: What the note beside a table says when no replacement is under way.
+FINISHED = "finished"
+
+
+def _replacing(spark: SparkSession, spec: DatasetSpec) -> CursorStore:
+    return CursorStore(spark, f"{spec.path.rstrip('/')}.replacing")
+
+
+def staged_copy(spec: DatasetSpec, stage_root: str) -> DatasetSpec:
+    """A place below ``stage_root`` for rows that are to replace some of ``spec``."""
+    return replace(spec, path=f"{stage_root.rstrip('/')}/stage-{uuid.uuid4().hex[:12]}")
+
+
+def replace_partitions(spark: SparkSession, spec: DatasetSpec, stage: DatasetSpec, files_per_partition: int = 1,
+                       max_records_per_file: int | None = None) -> None:
+    """Put the complete staged partitions in the place of the table's."""
+    note = _replacing(spark, spec)
+    note.save_text(stage.path)
+    write_event_time(read_dataset(spark, stage), spec, files_per_partition, max_records_per_file)
+    note.save_text(FINISHED)
+
+
+def repair(spark: SparkSession, spec: DatasetSpec) -> bool:
+    """Complete a replacement that a crash cut short; returns whether there was one."""
+    staged = _replacing(spark, spec).load_text()
+    if staged in (None, FINISHED):
+        return False
+    replace_partitions(spark, spec, replace(spec, path=staged))
+    return True
+
+
 def merge_into_event_time(batch: DataFrame, spec: DatasetSpec, stage_root: str,
                           mode: str = "rewrite", files_per_partition: int = 1,
                           max_records_per_file: int | None = None) -> int:
@@ -205,11 +240,12 @@ def merge_into_event_time(batch: DataFrame, spec: DatasetSpec, stage_root: str,
     parts = spec.partition_cols
     cols = [f.name for f in spec.full_schema.fields]
     incoming = batch.select(*cols).dropDuplicates()
+    repair(spark, spec)
     stored = read_dataset(spark, spec)
     if not stored.columns or stored.isEmpty():
         # Nothing stored yet: the distinct batch is the table.  A crash part-way
-        # loses nothing; the rerun of the batch writes it again.
-        write_event_time(incoming, spec, files_per_partition, max_records_per_file)
+        # loses nothing; the rerun of the batch adds what is missing.
+        write_event_time(incoming, spec, files_per_partition, max_records_per_file, mode="append")
         return -1
     touched = touched_partitions(incoming, parts) if parts else [()]
     if not touched:
@@ -235,55 +271,53 @@ def merge_into_event_time(batch: DataFrame, spec: DatasetSpec, stage_root: str,
         keys = _key_list(gaining)
         stored = stored.where(_partition_filter(parts, keys))
         fresh = fresh.where(_partition_filter(parts, keys))
-    stage = f"{stage_root.rstrip('/')}/stage-{uuid.uuid4().hex[:12]}"
-    stage_spec = DatasetSpec(stage, spec.schema, spec.time_col, spec.resolution, spec.partition_by)
-    write_event_time(stored.unionByName(fresh), stage_spec, files_per_partition,
-                     max_records_per_file)
-    write_event_time(read_dataset(spark, stage_spec), spec, files_per_partition,
-                     max_records_per_file)
+    stage = staged_copy(spec, stage_root)
+    write_event_time(stored.unionByName(fresh), stage, files_per_partition, max_records_per_file, mode="append")
+    replace_partitions(spark, spec, stage, files_per_partition, max_records_per_file)
     return len(gaining)
 
 
-def delete_range(spark: SparkSession, spec: DatasetSpec, condition: Column,
+def publish_table(df: DataFrame, name: str, partition_cols: Sequence[str]) -> None:
+    """Write ``df`` as a table of Spark's catalog, which keeps a list of its partitions."""
+    (distribute_for_write(df, partition_cols).write.mode("errorifexists").options(**TASK_COMMIT)
+     .format("parquet").partitionBy(*partition_cols).saveAsTable(name))
+
+
+def published_spec(spark: SparkSession, name: str, partition_cols: Sequence[str]) -> DatasetSpec:
+    """Where the catalog keeps a published table, and how it is filed."""
+    where = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", args={"name": name})
+    path = where.where("col_name = 'Location'").select("data_type").first()[0]
+    fields = [f for f in spark.table(name).schema.fields if f.name not in partition_cols]
+    return DatasetSpec(path, T.StructType(fields), "", partition_by=tuple(partition_cols))
+
+
+def delete_range(spark: SparkSession, name: str, partition_cols: Sequence[str], condition: Column,
                  stage_root: str) -> tuple[DataFrame, int]:
-    """Delete the rows matching ``condition`` and report how many were deleted.
+    """Delete the rows of a published table that match ``condition``.
 
-    Only partitions holding matching rows are rewritten (from a staged copy of
-    their remaining rows).  A partition left with no rows is overwritten empty, so
-    it no longer holds data.  Returns the table after the deletion and the real
-    count of deleted rows.
+    Partitions that keep some rows are replaced by a staged copy of those; partitions left
+    without rows are dropped, with their folders.  No other is touched.  A null condition
+    keeps the row.  Returns the table after the deletion and the number of deleted rows.
     """
-    parts = spec.partition_cols
-    table = read_dataset(spark, spec)
-    doomed = table.where(condition)
-    if parts:
-        per_part = doomed.groupBy(*parts).agg(F.count(F.lit(1)).alias("n")).collect()
-        touched = [tuple(r[c] for c in parts) for r in per_part]
-        deleted = int(sum(r["n"] for r in per_part))
-    else:
-        deleted = doomed.count()
-        touched = [()] if deleted else []
-    if not deleted:
-        return table, 0
-    keep_cond = ~F.coalesce(condition, F.lit(False))
-    keys = _key_list(touched)
-    remaining = table.where(_partition_filter(parts, keys)) if parts else table
-    remaining = remaining.where(keep_cond)
-    stage = f"{stage_root.rstrip('/')}/stage-{uuid.uuid4().hex[:12]}"
-    stage_spec = DatasetSpec(stage, spec.schema, spec.time_col, spec.resolution, spec.partition_by)
-    write_event_time(remaining, stage_spec)
-    staged = read_dataset(spark, stage_spec)
-    if parts:
-        left = {tuple(r) for r in staged.select(*parts).distinct().collect()}
-        write_event_time(staged, spec)
-        empty = spark.createDataFrame([], spec.schema)
-        for values in touched:
-            if values not in left:
-                sub = "/".join(f"{c}={NULL_FOLDER if v is None else v}" for c, v in zip(parts, values))
-                empty.write.mode("overwrite").parquet(f"{spec.path.rstrip('/')}/{sub}")
-    else:
-        staged.select(*spec.schema.names).write.mode("overwrite").parquet(spec.path)
-    return read_dataset(spark, spec), deleted
+    parts = list(partition_cols)
+    spec = published_spec(spark, name, parts)
+    if repair(spark, spec):
+        spark.catalog.refreshTable(name)
+    doomed = F.coalesce(condition, F.lit(False))
+    table = spark.table(name)
+    touched = (table.groupBy(*parts).agg(F.count_if(doomed).alias("gone"), F.count_if(~doomed).alias("kept"))
+               .where("gone > 0").collect())
+    kept = [tuple(r[c] for c in parts) for r in touched if r["kept"]]
+    if kept:
+        stage = staged_copy(spec, stage_root)
+        write_event_time(table.where(~doomed & _partition_filter(parts, _key_list(kept))), stage, mode="append")
+        replace_partitions(spark, spec, stage)
+    for row in touched:
+        if not row["kept"]:
+            values = ", ".join(f"`{c}` = " + ("null" if row[c] is None else f"'{row[c]}'") for c in parts)
+            spark.sql(f"ALTER TABLE {name} DROP PARTITION ({values})")
+    spark.catalog.refreshTable(name)
+    return spark.table(name), sum(r["gone"] for r in touched)
 
 
 def upsert_partitions(batch_state: DataFrame, spec: DatasetSpec, combine, stage_root: str) -> int:
@@ -300,9 +334,11 @@ def upsert_partitions(batch_state: DataFrame, spec: DatasetSpec, combine, stage_
     parts = spec.partition_cols
     cols = [f.name for f in spec.full_schema.fields]
     batch_state = batch_state.select(*cols)
+    repair(spark, spec)
     stored = read_dataset(spark, spec)
     if stored.isEmpty():
-        write_event_time(combine(batch_state).select(*cols), spec)
+        # A crash part-way leaves whole rows; the rerun combines them with the batch again.
+        write_event_time(combine(batch_state).select(*cols), spec, mode="append")
         return -1
     touched = touched_partitions(batch_state, parts) if parts else [()]
     if not touched:
@@ -310,8 +346,7 @@ def upsert_partitions(batch_state: DataFrame, spec: DatasetSpec, combine, stage_
     if parts:
         stored = stored.where(_partition_filter(parts, _key_list(touched)))
     merged = combine(stored.unionByName(batch_state)).select(*cols)
-    stage = f"{stage_root.rstrip('/')}/stage-{uuid.uuid4().hex[:12]}"
-    stage_spec = DatasetSpec(stage, spec.schema, spec.time_col, spec.resolution, spec.partition_by)
-    write_event_time(merged, stage_spec)
-    write_event_time(read_dataset(spark, stage_spec), spec)
+    stage = staged_copy(spec, stage_root)
+    write_event_time(merged, stage, mode="append")
+    replace_partitions(spark, spec, stage)
     return len(touched)

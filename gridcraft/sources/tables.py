@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -36,13 +38,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
 
 def query_tables(spark: SparkSession, sql: str, tables: dict[str, DataFrame],
                  params: dict | None = None) -> DataFrame:
-    """Run parameterized SQL (``:name`` markers) over DataFrames registered as
-    temporary views under the given names.
+    """Run parameterized SQL over DataFrames, which the text names in braces:
+    ``SELECT ... FROM {flows} WHERE area = :area``.
 
-    Parameters are bound by Spark, never pasted into the text, and the plan is the
-    same one the DataFrame API would give: filters and columns still reach the
-    scans.
+    Parameters are bound by Spark, never pasted into the text, no views are left behind,
+    and the plan is the same one the DataFrame API would give: filters and columns still
+    reach the scans.
     """
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql, args=params or {})
+    return spark.sql(sql, args=params or {}, **tables)
+
+
+def select_range(spark: SparkSession, table: DataFrame, columns: list[str], time_col: str, start: date | datetime, end: date | datetime,
+                 newest_first: bool = False) -> DataFrame:
+    """Columns of a table's rows with ``start <= time_col < end``, in order of time.  Names are
+    bound as identifiers, so they may come from a user."""
+    chosen = ", ".join(f"IDENTIFIER(:c{n})" for n in range(len(columns)))
+    sql = (f"SELECT {chosen} FROM {{source}} WHERE IDENTIFIER(:time) >= :start AND IDENTIFIER(:time) < :end "
+           f"ORDER BY IDENTIFIER(:time) {'DESC' if newest_first else 'ASC'}")
+    quoted = {f"c{n}": f"`{c}`" for n, c in enumerate(columns)}
+    return query_tables(spark, sql, {"source": table}, {**quoted, "time": f"`{time_col}`", "start": start, "end": end})

@@ -66,9 +66,11 @@ def extract_by_id(source: DataFrame, id_col: str, cursor: CursorStore, sink: str
             rows = rows.withColumn("arrival_hour", F.lit(hour))
             parts = ["arrival_hour", "id_slice"]
         _write_slices(rows, sink, parts, records_per_file)
-        cur = min(last, hi_id)
+        # Past an empty slice the cursor moves to its end; the last one ends at the largest id.
+        taken = hi_id if last >= hi_id else source.where(F.col(id_col).between(first + 1, last)).agg(F.max(id_col)).first()[0]
+        cur = last if taken is None else taken
         cursor.save_int(cur)
-        first = last
+        first = cur
         groups += 1
         if stop_after_groups is not None and groups >= stop_after_groups:
             break

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gridcraft.functions.numbers import decimal_comma_number, latest_of, plain_number_text
 from gridcraft.functions.rules import classify, first_match, recode
+from gridcraft.functions.timefmt import shift_period, time_bucket
 
 
 @settings(max_examples=3, deadline=None)
@@ -43,3 +44,15 @@ def test_feed_numbers_and_validity_bounds(spark):
     assert [r.q for r in df.select(decimal_comma_number("v").alias("q")).collect()] == [12.5, 12.5, None, None, None]
     t = spark.createDataFrame([(1, 2, None), (1, 2, 3)], "a int, b int, c int")
     assert [r.m for r in t.select(latest_of("a", "b", "c").alias("m")).collect()] == [None, 3]
+
+
+def test_periods_shift_by_days_months_and_years(spark):
+    row = spark.sql("SELECT DATE '2024-02-29' AS d").select(
+        shift_period("d", 1, "day"), shift_period("d", -1), shift_period("d", 1, "year")).first()
+    assert [str(d) for d in row] == ["2024-03-01", "2024-01-29", "2025-02-28"]
+
+
+def test_a_time_on_a_border_starts_the_next_bucket(spark):
+    times = ["2024-01-01 00:14:59.999999", "2024-01-01 00:15:00", "2024-01-01 00:29:59", "2024-01-01 00:30:00"]
+    got = spark.createDataFrame([(t,) for t in times], "t string").select(F.date_format(time_bucket(F.to_timestamp("t")), "HH:mm")).collect()
+    assert [r[0] for r in got] == ["00:00", "00:15", "00:15", "00:30"]

@@ -10,16 +10,20 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.datasource import EqualTo, IsNotNull
 
 from conftest import assert_same_rows, data_dir
 from gridcraft import schemas
+from gridcraft.jobs import deliveries
 from gridcraft.plans import emissions as E
 from gridcraft.session import shared_dir
 from gridcraft.sources import files, jdbc, odata
 from gridcraft.sources.lake import (
-    DatasetSpec, delete_range, read_dataset, read_partition, read_range, write_event_time,
+    DatasetSpec, delete_range, publish_table, read_partition, read_range, write_event_time,
 )
-from gridcraft.sources.tables import read_table
+from gridcraft.sources.cursor import CursorStore
+from gridcraft.sources.tables import read_table, select_range
+from gridcraft.streaming.extract import extract_by_id, extract_by_time
 
 UTC = timezone.utc
 
@@ -96,9 +100,18 @@ def test_odata_reader_fetches_one_day_per_partition(spark):
     df = (spark.read.format("gridcraft_odata").option("schema", "A string, B string")
           .option("start", "2024-01-01").option("end", "2024-01-03").option("folder", folder)
           .option("fetcher", "gridcraft.sources.odata:folder_fetch")
-          .option("filter", "B eq 'DK1'").option("apply_filter", "true").load())
+          .load())
     assert df.rdd.getNumPartitions() == 3
-    assert sorted(r.A for r in df.collect()) == ["1", "3"]
+    assert sorted(r.A for r in df.collect()) == ["1", "2", "3"]
+    # An equality test reaches the request, so fewer rows are fetched; others stay with Spark.
+    picked = df.where("B = 'DK1' AND A > '1'")
+    assert [r.A for r in picked.collect()] == ["3"]
+    reader = odata.ODataFeedReader({"folder": folder, "filter": "A eq '1'"}, df.schema)
+    kept = list(reader.pushFilters([EqualTo(("B",), "it's"), IsNotNull(("B",))]))
+    assert kept == [IsNotNull(("B",))] and reader.options["filter"] == "A eq '1' and B eq 'it''s'"
+    fetched = [len(odata.records_of(body)) for keep in ({}, {"filter": "B eq 'DK2'"})
+               for body in odata.folder_fetch("2024-01-01", {"folder": folder, **keep})]
+    assert fetched == [2, 1]
 
 
 def test_jdbc_slice_predicates():
@@ -120,24 +133,77 @@ def test_partition_and_range_reads_prune_and_match_filters(spark):
     assert read_range(spark, DatasetSpec(_fresh(spark, "none"), schemas.SENSOR_READINGS, "Timestamp")).count() == 0
 
 
-def test_delete_rewrites_touched_partitions_and_counts(spark):
+def test_delete_drops_emptied_partitions_and_counts(spark):
     df = spark.createDataFrame([(date(2023, m, 1), f"{m:03d}", float(m)) for m in range(1, 13)]
-                               + [(date(2024, 1, 1), "001", 13.0)], "Month date, MunicipalityNo string, X double")
-    spec = DatasetSpec(_fresh(spark, "del"), df.schema, "Month", partition_by=("year",))
-    write_event_time(df.withColumn("year", F.date_format("Month", "yyyy")), spec)
-    table, n = delete_range(spark, spec, F.col("Month") >= F.lit(date(2023, 3, 1)), _fresh(spark, "stage"))
-    assert n == 11 and table.count() == 2
-    table, n = delete_range(spark, spec, F.col("Month") < F.lit(date(2023, 3, 1)), _fresh(spark, "stage"))
-    assert n == 2 and read_dataset(spark, spec).count() == 0
+                               + [(date(2024, 1, 1), "001", 13.0), (None, "002", 14.0)], "Month date, MunicipalityNo string, X double")
+    schema = f"published_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE SCHEMA {schema} LOCATION '{_fresh(spark, 'schema')}'")
+    name = f"{schema}.months"
+    publish_table(df.withColumn("year", F.date_format("Month", "yyyy")), name, ["year"])
+
+    def years():
+        return sorted(r.partition for r in spark.sql(f"SHOW PARTITIONS {name}").collect())
+
+    table, n = delete_range(spark, name, ["year"], F.col("Month") >= F.lit(date(2023, 3, 1)), _fresh(spark, "stage"))
+    assert n == 11 and sorted(r.X for r in table.collect()) == [1.0, 2.0, 14.0] and "year=2024" not in years() and len(years()) == 2
+    table, n = delete_range(spark, name, ["year"], F.col("X") < 20, _fresh(spark, "stage"))
+    assert n == 3 and table.count() == 0 and years() == []
+    assert delete_range(spark, name, ["year"], F.col("X") < 20, _fresh(spark, "stage"))[1] == 0
 
 
 def test_query_tables_binds_parameters_and_prunes(spark):
     from gridcraft.sources.tables import query_tables
     flows = read_table(spark, data_dir("sf0.001"), "flow_feed")
-    df = query_tables(spark, "SELECT FOREIGN_CONNECTION, count(*) AS n FROM flows "
+    df = query_tables(spark, "SELECT FOREIGN_CONNECTION, count(*) AS n FROM {flows} "
                              "WHERE FOREIGN_PRICE_AREA = :area GROUP BY 1",
                       {"flows": flows}, {"area": "DK1"})
     expected = flows.where("FOREIGN_PRICE_AREA = 'DK1'").groupBy("FOREIGN_CONNECTION").count()
     assert sorted(map(tuple, df.collect())) == sorted(map(tuple, expected.collect()))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "FOREIGN_PRICE_AREA" in plan
+    assert not spark.catalog.tableExists("flows")
+
+
+def test_select_range_binds_names_and_orders(spark):
+    table = spark.createDataFrame([(h, datetime(2024, 1, 1, h)) for h in range(6)], "`a b` int, at timestamp")
+    got = select_range(spark, table, ["a b"], "at", datetime(2024, 1, 1, 1), datetime(2024, 1, 1, 4), newest_first=True)
+    assert [r["a b"] for r in got.collect()] == [3, 2, 1]
+
+
+def test_delivered_files_are_read_by_their_own_headers(spark):
+    """Two made-up deliveries: other column orders, a further column, a missing one."""
+    folder = _local(_fresh(spark, "delivered"))
+    os.makedirs(folder)
+    for name, text in {"a.csv": 'aar;RapGrp;CO2\r\n2022;Træ_mm;1,5\r\n2022;"x;""y""";-\r\n',
+                       "b.csv": "CO2;Note;aar\n 2,25;ny; 2023\ni.a.;;\n", "c.csv": "aar;RapGrp;CO2\n"}.items():
+        with open(f"{folder}/{name}", "w", encoding="latin-1", newline="") as file:
+            file.write(text)
+    got = files.read_delivered_csv(spark, folder, ["aar", "RapGrp", "CO2"], ["CO2"]).collect()
+    assert {tuple(r) for r in got} == {("2022", "Træ_mm", 1.5), ("2022", 'x;"y"', None), (" 2023", None, 2.25), (None, None, None)}
+    assert len(got) == 4
+
+
+def test_json_arrays_are_checked_field_by_field(spark):
+    """Made-up deliveries: an array on one line and over many, wrong types, and a broken file."""
+    folder = _local(_fresh(spark, "arrays"))
+    os.makedirs(folder)
+    good = '{"UTC_HOUR_TEXT_FULL": "2024.01.01 00:00:00", "PRICE_AREA_CODE": "DK1", "READING_VALUE": "%s"}'
+    for name, text in {"a.json": "[" + good % "-1.5" + ",\n" + good % "1 " + ", " + (good % "2").replace('"DK1"', "null") + "]",
+                       "b.json": '[\n{"READING_VALUE": 3, "PRICE_AREA_CODE": "DK2",\n"UTC_HOUR_TEXT_FULL": "2024.01.01 00:00:00"}\n,'
+                                 '{"UTC_HOUR_TEXT_FULL": "2024.02.30 00:00:00"}]', "c.json": '[{"READING_VALUE"'}.items():
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as file:
+            file.write(text)
+    out = _fresh(spark, "landed")
+    got = sorted((r.READING_VALUE or "", r.InvalidField or "") for r in deliveries.land_json_deliveries(spark, folder, out_dir=out).collect())
+    assert got == [("", "UTC_HOUR_TEXT_FULL"), ("", "UTC_HOUR_TEXT_FULL"), ("-1.5", ""), ("1 ", "READING_VALUE"), ("2", "PRICE_AREA_CODE"), ("3", "READING_VALUE")]
+    assert spark.read.json(f"{out}/ingest").count() == 1 and spark.read.parquet(f"{out}/quarantine").count() == 5
+
+
+def test_files_hold_no_more_rows_than_asked(spark):
+    source = spark.range(1, 101).select("id", F.timestamp_seconds("id").alias("t"))
+    out = _fresh(spark, "chunks")
+    extract_by_id(source, "id", CursorStore(spark, f"{out}/cursor"), f"{out}/ids", id_range=60, records_per_file=7)
+    extract_by_time(source, "t", CursorStore(spark, f"{out}/times"), f"{out}/slices", datetime(1970, 1, 1, tzinfo=UTC), datetime(1970, 1, 3, tzinfo=UTC), records_per_file=7)
+    for path in ("ids", "slices"):
+        sizes = [r["count"] for r in spark.read.parquet(f"{out}/{path}").groupBy(F.input_file_name()).count().collect()]
+        assert sum(sizes) == 100 and max(sizes) == 7
