@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcraft.session import ensure_checkpoint_dir
+from gridcraft.session import new_work_dir
+
+
+def _written(links: DataFrame) -> DataFrame:
+    """The links stored in the shared folder.  A checkpoint would compute them twice."""
+    path = new_work_dir(links.sparkSession, "links")
+    links.write.parquet(path)
+    return links.sparkSession.read.schema(links.schema).parquet(path)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,11 +23,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: every node points its larger neighbours
     at its smallest one, then its smaller neighbours.  The number of links never grows,
     and the number of rounds grows with the logarithm of the longest path.  Each round
-    is checkpointed in the shared folder, so a lost executor costs one round.
+    is written to the shared folder, so a lost executor costs one round.
     """
-    ensure_checkpoint_dir(links.sparkSession)
-    links = (links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-             .distinct().checkpoint())
+    links = _written(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -28,10 +33,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = (both.join(low, "a").where("b > a")
                  .select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b").distinct())
         low = links.groupBy("a").agg(F.min("b").alias("low"))
-        links = (links.join(low, "a")
-                 .select(F.inline(F.array(F.struct("a", F.col("low").alias("b")),
-                                          F.struct(F.col("b").alias("a"), F.col("low").alias("b")))))
-                 .where("a <> b").distinct().checkpoint())
+        links = _written(links.join(low, "a")
+                         .select(F.inline(F.array(F.struct("a", F.col("low").alias("b")),
+                                                  F.struct(F.col("b").alias("a"), F.col("low").alias("b")))))
+                         .where("a <> b").distinct())
         before, state = state, links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(

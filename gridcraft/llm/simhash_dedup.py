@@ -75,31 +75,48 @@ def _ball(value: Column, bits: list[int], radius: int) -> Column:
     return F.array_distinct(F.flatten(F.transform(inner, lambda v: _ball(v, bits, radius - 1))))
 
 
-def _meeting(values: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``values`` whose keys hold more than one fingerprint, with the smallest
-    one there.  Both sides of the join use the same shuffle."""
-    dealt = values.repartition(*keys)
-    shared = dealt.groupBy(*keys).agg(F.min("fp").alias("low"), F.max("fp").alias("high")).where("low <> high")
-    return dealt.join(shared.hint("shuffle_hash"), keys).select("fp", "low")
+def _meeting(values: DataFrame) -> DataFrame:
+    """Rows of ``values`` that hold more than one fingerprint, with the smallest one there.
+    Both sides of the join use the same shuffle."""
+    dealt = values.repartition("value")
+    shared = dealt.groupBy("value").agg(F.min("fp").alias("low"), F.max("fp").alias("high")).where("low <> high")
+    return dealt.join(shared.hint("shuffle_hash"), "value")
+
+
+def _midpoint(low: Column, high: Column, radius: int) -> Column:
+    """The one value halfway between two fingerprints that has the lower half of the bits in
+    which they differ from ``high``."""
+    differ, flipped = low.bitwiseXOR(high), F.lit(0).cast("bigint")
+    left, half = differ, F.bit_count(differ) / 2
+    top = F.lit(-(1 << 63)).cast("bigint")
+    for n in range(1, radius + 1):
+        lowest = F.when(left == top, top).otherwise(left.bitwiseAND(F.bitwise_not(left - 1)))
+        flipped = F.when(half >= n, flipped.bitwiseOR(lowest)).otherwise(flipped)
+        left = F.when(left != 0, left.bitwiseXOR(lowest)).otherwise(left)
+    return low.bitwiseXOR(flipped)
 
 
 def near_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links ``(a, b)`` that connect the distinct ``fp`` values within ``max_bits``
-    differing bits of each other, directly or through a common neighbour."""
+    differing bits of each other, directly or through others.
+
+    Where many meet, each is linked to the smallest one there, and only at their own midpoint, so
+    a large group gives few links.  None is lost: two that meet at their midpoint beside a
+    smaller third one are both linked to that one, there or at another value.
+    """
     radius = -(-max_bits // 2)
     parts = [range(0, 21), range(21, 42), range(42, 64)]
     part_radius = -(-(2 * max_bits // 3) // 2)
-    pairs = []
-    for number, (left, right) in enumerate(combinations(parts, 2)):
+    balls = []
+    for left, right in combinations(parts, 2):
         bits = [*left, *right]
         kept = F.col("fp").bitwiseAND(F.lit(_signed(sum(1 << b for b in bits))).cast("bigint"))
-        pairs.append(F.struct(F.lit(number).cast("tinyint").alias("pair"), _ball(kept, bits, part_radius).alias("values")))
-    partial = fingerprints.select("fp", F.inline(F.array(*pairs))).select("fp", "pair", F.explode("values").alias("value"))
-    near = _meeting(partial, ["pair", "value"]).select("fp").distinct()
-    balls = near.select("fp", F.explode(_ball(F.col("fp"), [*range(64)], radius)).alias("value"))
-    return (_meeting(balls, ["value"]).where("fp <> low").distinct()
-            .where(F.bit_count(F.col("fp").bitwiseXOR(F.col("low"))) <= 2 * radius)
-            .select(F.col("fp").alias("a"), F.col("low").alias("b")))
+        balls.append(_ball(kept, bits, part_radius))
+    partial = fingerprints.select("fp", F.explode(F.concat(*balls)).alias("value"))
+    near = _meeting(partial).select("fp").distinct()
+    whole = near.select("fp", F.explode(_ball(F.col("fp"), [*range(64)], radius)).alias("value"))
+    return (_meeting(whole).where((F.col("fp") != F.col("low")) & (F.col("value") == _midpoint(F.col("low"), F.col("fp"), radius)))
+            .select(F.col("fp").alias("a"), F.col("low").alias("b")).distinct())
 
 
 def near_groups(documents: DataFrame, id_column: str = "doc_id", text: str = "text",
@@ -113,9 +130,11 @@ def near_groups(documents: DataFrame, id_column: str = "doc_id", text: str = "te
     documents.select(F.col(id_column), fingerprint(F.col(text), shingle).alias("fingerprint")).write.parquet(staged)
     rows = spark.read.parquet(staged)
     groups = rows.groupBy(F.col("fingerprint").alias("fp")).agg(F.min(id_column).alias("first_id"))
-    roots = connected_components(near_links(groups.select("fp"), max_bits))
-    member = groups.join(roots, groups["fp"] == roots["node"], "left").select(
-        "fp", "first_id", F.coalesce("root", "fp").alias("root"))
-    first = member.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = member.join(first, "root").select("fp", "component_id")
-    return rows.join(named, rows["fingerprint"] == named["fp"]).select(id_column, "fingerprint", "component_id")
+    node = F.struct(F.col("first_id").isNull().alias("nameless"), "first_id", "fp")  # the smallest node names the group
+    nodes = groups.select("fp", node.alias("node"))
+    links = (near_links(groups.select("fp"), max_bits)
+             .join(nodes.select(F.col("fp").alias("a"), F.col("node").alias("from")), "a")
+             .join(nodes.select(F.col("fp").alias("b"), F.col("node").alias("to")), "b").select(F.col("from").alias("a"), F.col("to").alias("b")))
+    named = connected_components(links).select(F.col("node.fp").alias("fp"), F.col("root.first_id").alias("group_id"))
+    found = groups.join(named, "fp", "left").select("fp", F.when(named["fp"].isNotNull(), F.col("group_id")).otherwise(F.col("first_id")).alias("component_id"))
+    return rows.join(found, rows["fingerprint"] == found["fp"]).select(id_column, "fingerprint", "component_id")
