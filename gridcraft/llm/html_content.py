@@ -7,6 +7,11 @@ of link text.  The weight becomes the block's capacity to the source (content) o
 are tied by smaller capacities.  The minimum cut then drops single odd blocks to the side
 of their surroundings, while clear ones keep their own.
 
+Wrappers are often named after what they hold besides the article ("has-sidebar"), and some
+sites put the whole page into a form.  So a name or form tag says nothing about an element
+that holds the page's main element: the article or similar with the most text of its own or,
+on pages without one, whatever holds more than half of the text.
+
 Scripts, styles, comments, titles and form fields are no text.  White space inside a block
 becomes one blank, character references are decoded, and blocks are joined by an empty
 line.  Nothing else is dropped or cut.  Null and empty pages, and pages without content,
@@ -48,9 +53,9 @@ BIAS, WORD_WEIGHT, PARAGRAPH_WORDS, LINK_WEIGHT, HEADING_WEIGHT = -1.0, 0.06, 50
 NEXT_TIE, CONTAINER_TIE = 0.4, 0.4
 
 _TOKEN = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<(?:{EMPTIED})(?=[\s/>])(?:[^>"']++|"[^"]*+"|'[^']*+'){{0,400}}+(?<=/)>"""
+    rf"""<!--.*?(?:-->|\Z)|<(?:{EMPTIED})(?=[\s/>])(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?<=/)>"""
     rf"|<(?P<silent>{SILENT})(?=[\s/>])[^>]*>.*?(?:</(?P=silent)\s*>|\Z)|<[!?][^>]*>"
-    r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+'){0,400}+)>|</?[a-z][^>]*>|(?P<text>[^<]++|<)""",
+    r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|</?[a-z][^>]*>|(?P<text>[^<]++|<)""",
     re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _NAME_PARTS = re.compile(r"[a-z]+")
@@ -60,35 +65,43 @@ _NAME_PARTS = re.compile(r"[a-z]+")
 class Element:
     tag: str
     number: int
-    good: float
-    bad: float
+    above: int
+    names: frozenset[str] = frozenset()
+    size: int = 0       # characters of text in it, without links
+    good: float = 0.0
+    bad: float = 0.0
 
 
 @dataclass(slots=True)
 class Block:
     text: str
     container: int
+    inside: int
     weight: float
+    link_share: float
 
 
 @dataclass(slots=True)
 class _Reader:
-    """Collects the blocks of a page."""
-    open: list[Element] = field(default_factory=lambda: [Element("", 0, 0.0, 0.0)])
+    """Collects the elements and blocks of a page."""
+    elements: list[Element] = field(default_factory=lambda: [Element("", 0, 0)])
+    open: list[Element] = field(default_factory=list)
     blocks: list[Block] = field(default_factory=list)
     parts: list[str] = field(default_factory=list)
     linked: int = 0
-    elements: int = 0
+
+    def __post_init__(self) -> None:
+        self.open.append(self.elements[0])
 
     def flush(self) -> None:
         text = " ".join(unescape("".join(self.parts)).split())
         if text:
-            top, words = self.open[-1], text.count(" ") + 1
-            weight = BIAS + WORD_WEIGHT * min(words, PARAGRAPH_WORDS) + LINK_WEIGHT * min(1.0, self.linked / len(text))
-            weight += top.bad or top.good
+            words, links = text.count(" ") + 1, min(1.0, self.linked / len(text))
+            weight = BIAS + WORD_WEIGHT * min(words, PARAGRAPH_WORDS)
             weight += HEADING_WEIGHT * any(e.tag in ("h1", "h2", "h3", "h4") for e in self.open[-2:])
             container = next(e for e in reversed(self.open) if e.tag not in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "a", "b", "span"))
-            self.blocks.append(Block(text, container.number, weight))
+            self.open[-1].size += round(len(text) * (1 - links))
+            self.blocks.append(Block(text, container.number, self.open[-1].number, weight, links))
         self.parts, self.linked = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
@@ -99,19 +112,11 @@ class _Reader:
             self.parts.append(" ")
         if tag in VOID:
             return
-        top = self.open[-1]
-        weight = TAG_WEIGHT.get(tag, 0.0)
-        if tag == "header" and top.good:  # an article's own heading
-            weight = 0.0
-        good, bad = top.good + max(weight, 0.0), min(top.bad, weight)
+        names: frozenset[str] = frozenset()
         if "=" in attributes and tag not in ("html", "body", "a"):
-            names = {n for found in _NAMES.findall(attributes) for n in _NAME_PARTS.findall("".join(found).lower())}
-            if names & BOILERPLATE_NAMES and not (tag in ("article", "main") or names & CONTENT_NAMES and top.good):
-                bad = min(bad, BOILERPLATE_WEIGHT)
-            elif names & CONTENT_NAMES:
-                good += CONTENT_WEIGHT
-        self.elements += 1
-        self.open.append(Element(tag, self.elements, min(good, 5.0), bad))
+            names = frozenset(n for found in _NAMES.findall(attributes) for n in _NAME_PARTS.findall("".join(found).lower()))
+        self.elements.append(Element(tag, len(self.elements), self.open[-1].number, names))
+        self.open.append(self.elements[-1])
 
     def _end_implied(self, tag: str) -> None:
         """A new paragraph or list item ends an open one of the same container."""
@@ -138,6 +143,40 @@ class _Reader:
             self.linked += len(text)
 
 
+def _around_main(elements: list[Element]) -> set[int]:
+    """The main element and those around it."""
+    for e in reversed(elements[1:]):
+        elements[e.above].size += e.size
+    main = [e for e in elements if (e.tag in ("article", "main") or e.names & CONTENT_NAMES) and not e.names & BOILERPLATE_NAMES]
+    at = max(main, key=lambda e: e.size, default=None)
+    if at is None or not at.size:
+        at = next(e for e in reversed(elements) if 2 * e.size > elements[0].size or not e.number)
+    around = {0}
+    while at.number:
+        around.add(at.number)
+        at = elements[at.above]
+    return around
+
+
+def weigh(elements: list[Element], blocks: list[Block]) -> None:
+    """Add to each block's weight what the elements around it say."""
+    around = _around_main(elements)
+    for e in elements[1:]:
+        above = elements[e.above]
+        weight = TAG_WEIGHT.get(e.tag, 0.0)
+        if e.tag == "header" and above.good or weight < 0 and e.number in around:  # an article's own heading, or a wrapper
+            weight = 0.0
+        good, bad = above.good + max(weight, 0.0), min(above.bad, weight)
+        if e.names & BOILERPLATE_NAMES and e.number not in around and not (e.tag in ("article", "main") or e.names & CONTENT_NAMES and above.good):
+            bad = min(bad, BOILERPLATE_WEIGHT)
+        elif e.names & CONTENT_NAMES:
+            good += CONTENT_WEIGHT
+        e.good, e.bad = min(good, 5.0), bad
+    for block in blocks:
+        e = elements[block.inside]
+        block.weight += (e.bad or e.good) + LINK_WEIGHT * block.link_share * (0.5 if e.good >= CONTENT_WEIGHT else 1)
+
+
 def page_blocks(html: str) -> list[Block]:
     reader, markup = _Reader(), html.rfind(">") + 1
     for token in _TOKEN.finditer(html, 0, markup):
@@ -147,6 +186,7 @@ def page_blocks(html: str) -> list[Block]:
             (reader.end(token["tag"].lower()) if token["end"] else reader.start(token["tag"].lower(), token["attributes"]))
     reader.text(html[markup:].partition("<")[0])
     reader.flush()
+    weigh(reader.elements, reader.blocks)
     return reader.blocks
 
 

@@ -2,12 +2,12 @@
 
 Every rule rejects documents whose share of something (symbols, repeated lines, ...)
 exceeds a cutoff.  The cutoffs are chosen on labelled documents, separately for each
-stratum such as a language.  A cutoff may be used only if an exact binomial test shows
-that it rejects at most ``risk`` of the good documents there.  Cutoffs are tested from the
-loosest to the strictest and stop at the first failure, so they need no correction among
-themselves; rules and strata share the error level ``error`` evenly (Bonferroni).  With
-probability ``1 - error``, no cutoff in use exceeds the risk.  Of the allowed cutoffs, the
-loosest that removes the most bad documents net of good ones is used.  A stratum with too
+stratum such as a language.  All rules together may reject at most ``risk`` of the good
+documents there, so each gets an even part of it: a cutoff may be used only if an exact
+binomial test shows that it rejects no larger part.  Cutoffs are tested from the loosest to
+the strictest and stop at the first failure, so they need no correction among themselves;
+rules and strata share the error level ``error`` evenly (Bonferroni).  With probability
+``1 - error``, no stratum exceeds the risk.  Of the allowed cutoffs, the loosest that removes the most bad documents net of good ones is used.  A stratum with too
 few labelled documents to prove anything keeps all that the fixed base rules keep.
 
 Null and empty texts have no words and fail the base rules.  A null stratum is a stratum of
@@ -114,9 +114,9 @@ def choose_cutoffs(labelled: DataFrame, stratum: str = "stratum", counts: str =
                                      F.count_if(~F.col("good") & (F.col("share") > c)).alias("bad_out"))
                             for i, c in enumerate(CUTOFFS)]).alias("steps")))
     strata = tested.select("stratum").distinct().count()
-    level = error / len(SHARES) / max(strata, 1)
-    failed = F.filter("steps", lambda s: F.when(s["good_out"] >= risk * F.col("n_good"), True)
-                      .otherwise(_binomial_tail(s["good_out"], F.col("n_good"), risk) > level))
+    level, part = error / len(SHARES) / max(strata, 1), risk / len(SHARES)
+    failed = F.filter("steps", lambda s: F.when(s["good_out"] >= part * F.col("n_good"), True)
+                      .otherwise(_binomial_tail(s["good_out"], F.col("n_good"), part) > level))
     allowed = F.filter("steps", lambda s: s["step"] < F.coalesce(F.get("failed", F.lit(0))["step"], F.lit(len(CUTOFFS))))
     best = F.array_max(F.transform(allowed, lambda s: F.struct(
         (s["bad_out"] - s["good_out"]).alias("net"), s["cutoff"].alias("cutoff"))))

@@ -23,6 +23,28 @@ def test_main_text_of_a_page():
     assert [html_content.main_text(h) for h in (None, "", "<p>", "<nav>a b c</nav>", "<a \"" * 50)] == [""] * 5
 
 
+def test_articles_stay_whole_on_many_layouts():
+    """Made-up layouts: wrappers named after what stands beside the article, a page-wide form, plain
+    divisions, tables, no article element, comments that are articles themselves."""
+    long = ("A long paragraph. " * 20).strip()
+    sources = "".join(f"<li><a href=/{n}>Source {n} of the article</a></li>" for n in range(3))
+    article = f"<h1>The title</h1><p>{long}</p><p>Short.</p><ul>{sources}</ul><p>{long}</p>"
+    text = "\n\n".join(["The title", long, "Short.", *[f"Source {n} of the article" for n in range(3)], long])
+    menu, side = "<nav><a href=/>Home</a> <a href=/b>More</a></nav>", '<div class="sidebar"><p>Buy our new things now.</p></div>'
+    comments = '<section id="comments">' + "<article class=comment><p>I disagree with all of this, and so do others. </p></article>" * 30 + "</section>"
+    for page in (f'<div class="has-sidebar">{menu}<article>{article}</article>{side}</div>',
+                 f'<div class="content-sidebar-wrap"><main>{article}</main>{side}</div>{comments}',
+                 f'<div class="page-with-header"><header>Site</header><article>{article}</article></div><footer>End</footer>',
+                 f'<body class="x"><div class="site comments-open">{menu}<div class="entry-content">{article}</div>{comments}</div>',
+                 f"<form action=/>{menu}<article>{article}</article><footer>End</footer></form>",
+                 f'<div id="login-banner-page"><table><tr><td class="menu"><a href=/>Home</a></td><td class="story">{article}</td></tr></table></div>'):
+        assert html_content.main_text(page) == text, page[:60]
+    for page in (f"<div class=header-wide>{menu}<div><p>{long}</p><p>{long}</p></div></div>", f"<form>{menu}<p>{long}</p><p>{long}</p></form>"):
+        assert html_content.main_text(page) == f"{long}\n\n{long}", page[:60]
+    many = " ".join(f'data-a{n}="x"' for n in range(900))
+    assert html_content.main_text(f"<article><div {many}><p>{long}</p></div></article>") == long
+
+
 def test_text_after_empty_and_custom_elements_stays():
     long = ("A long paragraph. " * 20).strip()
     for element in ('<svg width="1"/>', "<svg/>", '<svg aria-label="a > b" />', "<canvas />", "<button-bar></button-bar>", "<title-card>", "<svg><path/></svg>",

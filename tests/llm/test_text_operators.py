@@ -128,6 +128,18 @@ def test_quality_counts_and_cutoffs(spark, odd_documents):
     assert quality_rules.keep_good(odd_documents.withColumn("lang", F.lit(None).cast("string")), labels).columns == [*odd_documents.columns, "lang"]
 
 
+def test_all_rules_together_keep_the_limit(spark):
+    """Made-up documents: three rules would each reject other good ones, 1.5 % for each rule."""
+    plain = " ".join(f"g{i}" for i in range(60))
+    odd = {0: plain + " #$%" * 15, 1: plain + "!" * 60, 2: plain + " ABCDEFGHIJKLMNOPQRST" * 3}
+    rows = [(i, odd[i % 200] if i % 200 < 3 else odd[i % 3] if i % 10 == 9 else plain, "en", int(i % 200 < 3 or i % 10 != 9)) for i in range(20_000)]
+    rows += [(20_000 + i, odd[i % 3], "en", 1) for i in range(600)]
+    documents = spark.createDataFrame(rows, "doc_id int, text string, lang string, quality int")
+    judged = quality_rules.judge(documents, documents.select("doc_id", "quality")).join(documents, "doc_id")
+    lost, good = judged.where("quality = 1").agg(F.count_if(~F.col("kept")), F.count("*")).first()
+    assert lost <= quality_rules.RISK * good
+
+
 def test_binomial_tail_is_exact(spark):
     cases = [(0, 10, .1), (3, 50, .02), (19, 1000, .02), (150, 10_000, .02)]
     for k, n, p in cases:
