@@ -113,7 +113,10 @@ def near_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         kept = F.col("fp").bitwiseAND(F.lit(_signed(sum(1 << b for b in bits))).cast("bigint"))
         balls.append(_ball(kept, bits, part_radius))
     partial = fingerprints.select("fp", F.explode(F.concat(*balls)).alias("value"))
-    near = _meeting(partial).select("fp").distinct()
+    # Written down, as both sides of the next join start from them.
+    path = new_work_dir(fingerprints.sparkSession, "near-fingerprints")
+    _meeting(partial).select("fp").distinct().write.parquet(path)
+    near = fingerprints.sparkSession.read.parquet(path)
     whole = near.select("fp", F.explode(_ball(F.col("fp"), [*range(64)], radius)).alias("value"))
     return (_meeting(whole).where((F.col("fp") != F.col("low")) & (F.col("value") == _midpoint(F.col("low"), F.col("fp"), radius)))
             .select(F.col("fp").alias("a"), F.col("low").alias("b")).distinct())
