@@ -215,3 +215,12 @@ def test_short_texts_adapt_the_mixing(spark):
     documents = spark.createDataFrame([(i, _text(100)) for i in range(200)] + [(200, odd), (201, odd * 8), (202, "")], "doc_id bigint, text string")
     found = {r["doc_id"]: r["score"] for r in context_mixing.score(documents, F.col("doc_id") >= 200).collect()}
     assert found[201] - found[202] > 0.98 * 8 * (found[200] - found[202])
+
+
+def test_mixing_learns_from_words_before(spark):
+    """Made-up texts in two languages: the model must tell them apart, which single words can't."""
+    languages = [[f"{a}{n}" for n in range(1, 400)] for a in "ab"]
+    texts = [" ".join(RANDOM.choices(languages[i % 2], [1 / n for n in range(1, 400)], k=150)) for i in range(400)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = context_mixing.score(documents, F.col("doc_id") % 10 < 2).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    assert found[0] > 0.95 * found[1]
