@@ -2,23 +2,29 @@
 
 A source is any DataFrame (a JDBC table with pushed-down predicates, or a lake
 table).  Slices follow the source protocol - ``cursor < id <= cursor + range``
-or ``cursor <= t < min(cursor + range, now - delay)`` - but many slices are read
-by one Spark job, each as its own partition of work, instead of one job per
-slice.  Slices land in the ingest zone partitioned by slice, so re-running a
-slice after a crash replaces exactly what it wrote; the cursor is saved after
-each written slice (or group, if ``slices_per_job`` puts several into one job).
+or ``cursor <= t < min(cursor + range, now - delay)``.  Slices
+land in the ingest zone partitioned by slice, so re-running a slice after a crash
+replaces exactly what it wrote; the cursor is saved after each written slice (or
+group, if ``slices_per_job`` puts several into one job).
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from gridcraft.session import new_work_dir
 from gridcraft.sources.cursor import CursorStore
 from gridcraft.sources.lake import TASK_COMMIT
 
+#: Slices of ids written at the same time, each by a Spark job of a few tasks.
+SLICES_AT_ONCE = 16
+
 
 def _write_slices(rows: DataFrame, path: str, partition_cols: list[str],
                   records_per_file: int) -> None:
@@ -34,46 +40,71 @@ def extract_by_id(source: DataFrame, id_col: str, cursor: CursorStore, sink: str
                   stop_after_groups: int | None = None) -> int:
     """Drain rows with ids above the saved cursor, slice by slice, until caught up.
 
-    The cursor becomes the largest id taken.  Empty slices below the smallest id
-    left are skipped in one step (the protocol advances over them one range at a
-    time).  With ``landed_at``, slices are filed under that hour.  The hour is saved
-    before a slice is written, so a restart after a crash files the slice under the same
-    one and replaces what was written.  Whole-row repeats in the source land once.
-    Returns the final cursor.
+    The source is read once: its rows are first filed by id range, and a slice reads only
+    the ranges it touches.  Slices are written side by side, and the cursor follows in
+    their order, as soon as a slice and all before it are written.
+
+    The cursor becomes the largest id taken.  Ranges without rows are skipped in one step
+    (the protocol advances over them one range at a time).  With ``landed_at``, slices are
+    filed under that hour.  The hour is saved before slices are written, so a restart after
+    a crash files them under the same one and replaces what was written.  Whole-row repeats
+    in the source land once.  Returns the final cursor.
     """
+    spark = source.sparkSession
     cur = cursor.load_int(start)
-    pending = CursorStore(source.sparkSession, f"{cursor.path}-pending")
-    bounds = source.where(F.col(id_col) > F.lit(cur)).agg(
-        F.min(id_col).alias("lo"), F.max(id_col).alias("hi")).collect()[0]
+    pending = CursorStore(spark, f"{cursor.path}-pending")
+    ids = F.col(id_col)
+    bounds = source.where(ids > F.lit(cur)).agg(F.min(id_col).alias("lo"), F.max(id_col).alias("hi")).collect()[0]
     if bounds["hi"] is None:
         return cur
     lo_id, hi_id = int(bounds["lo"]), int(bounds["hi"])
-    first = cur + ((lo_id - cur - 1) // id_range) * id_range
+    origin = first = cur + ((lo_id - cur - 1) // id_range) * id_range
+    path = new_work_dir(spark, "id-ranges")
+    (source.where((ids > F.lit(cur)) & (ids <= F.lit(hi_id)))
+     .withColumn("id_block", F.floor((ids - F.lit(origin) - F.lit(1)) / F.lit(id_range)))
+     .repartition("id_block").dropDuplicates().write.partitionBy("id_block").parquet(path))
+    filed = spark.read.schema(T.StructType([*source.schema.fields, T.StructField("id_block", T.LongType())])).parquet(path)
+
+    def rows_of(after: int, last: int) -> DataFrame:
+        blocks = F.col("id_block").between((after - origin) // id_range, (last - origin - 1) // id_range)
+        return filed.where(blocks & (ids > F.lit(after)) & (ids <= F.lit(last))).drop("id_block")
+
+    # The latest slice begun by an earlier run, and the hour that it and those before it are filed under.
+    begun, begun_hour = (pending.load_text() or f"{start - 1} ").split(" ")
     groups = 0
-    while first < hi_id:
-        last = min(first + id_range * slices_per_job, first + id_range * (
-            (hi_id - first + id_range - 1) // id_range))
-        rows = source.where((F.col(id_col) > F.lit(first)) & (F.col(id_col) <= F.lit(last)))
-        slice_no = F.floor((F.col(id_col) - F.lit(first) - F.lit(1)) / F.lit(id_range))
-        rows = rows.dropDuplicates().withColumn(
-            "id_slice", (F.lit(first) + slice_no * F.lit(id_range)).cast("string"))
-        parts = ["id_slice"]
+    while first < hi_id and (stop_after_groups is None or groups < stop_after_groups):
+        resumed = first <= int(begun)
+        most = SLICES_AT_ONCE if stop_after_groups is None else min(SLICES_AT_ONCE, stop_after_groups - groups)
+        slices: list[tuple[int, int, int]] = []
+        while first < hi_id and len(slices) < most and resumed == (first <= int(begun)):
+            last = first + id_range * slices_per_job
+            taken = hi_id if last >= hi_id else rows_of(first, last).agg(F.max(id_col)).first()[0]
+            if taken is None:
+                after = filed.where((F.col("id_block") >= (last - origin) // id_range) & (ids > F.lit(last))).agg(F.min(id_col)).first()[0]
+                first = last + ((after - last - 1) // id_range) * id_range
+                continue
+            slices.append((first, last, taken))
+            first = taken
+        hour = None
         if landed_at is not None:
-            begun = (pending.load_text() or " ").split(" ")
-            hour = begun[1] if begun[0] == str(first) else landed_at.strftime("%Y-%m-%dT%H")
-            if begun[0] != str(first):
-                pending.save_text(f"{first} {hour}")
-            rows = rows.withColumn("arrival_hour", F.lit(hour))
-            parts = ["arrival_hour", "id_slice"]
-        _write_slices(rows, sink, parts, records_per_file)
-        # Past an empty slice the cursor moves to its end; the last one ends at the largest id.
-        taken = hi_id if last >= hi_id else source.where(F.col(id_col).between(first + 1, last)).agg(F.max(id_col)).first()[0]
-        cur = last if taken is None else taken
-        cursor.save_int(cur)
-        first = cur
-        groups += 1
-        if stop_after_groups is not None and groups >= stop_after_groups:
-            break
+            hour = begun_hour if resumed else landed_at.strftime("%Y-%m-%dT%H")
+            if slices and not resumed:
+                pending.save_text(f"{slices[-1][0]} {hour}")
+
+        def write(part: tuple[int, int, int]) -> None:
+            after, last, _ = part
+            slice_no = F.floor((ids - F.lit(after) - F.lit(1)) / F.lit(id_range))
+            rows = rows_of(after, last).withColumn("id_slice", (F.lit(after) + slice_no * F.lit(id_range)).cast("string"))
+            if hour is None:
+                _write_slices(rows, sink, ["id_slice"], records_per_file)
+            else:
+                _write_slices(rows.withColumn("arrival_hour", F.lit(hour)), sink, ["arrival_hour", "id_slice"], records_per_file)
+
+        with ThreadPoolExecutor(SLICES_AT_ONCE) as pool:
+            for (_, _, taken), _ in zip(slices, pool.map(inheritable_thread_target(spark)(write), slices)):
+                cur = taken
+                cursor.save_int(cur)
+        groups += len(slices)
     return cur
 
 

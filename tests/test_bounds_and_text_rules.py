@@ -77,3 +77,18 @@ def test_extraction_stopped_between_slices_ends_with_the_same_rows(spark):
         extract_by_id(source, "id", CursorStore(spark, f"{out}/cursor"), f"{out}/rows", id_range=10,
                       landed_at=datetime(2024, 1, 1, hour), stop_after_groups=1)
     assert sorted(r["id"] for r in spark.read.parquet(f"{out}/rows").collect()) == list(range(1, 48))
+
+
+def test_extraction_reads_its_source_as_often_for_many_slices_as_for_few(spark):
+    read, out = spark.sparkContext.accumulator(0), f"{new_work_dir(spark, 'reads')}/{uuid.uuid4().hex}"
+
+    def number(i):
+        read.add(1)
+        return i if i <= 60 else i + 10 ** 9  # a gap of many empty ranges
+
+    source = spark.range(1, 101).select(F.udf(number, "long")("id").alias("id"))
+    cursor = CursorStore(spark, f"{out}/cursor")
+    assert extract_by_id(source, "id", cursor, f"{out}/rows", id_range=5) == cursor.load_int(0) == 10 ** 9 + 100
+    landed = spark.read.parquet(f"{out}/rows")
+    assert sorted(r["id"] for r in landed.collect()) == [*range(1, 61), *range(10 ** 9 + 61, 10 ** 9 + 101)]
+    assert landed.select("id_slice").distinct().count() == 20 and read.value <= 400
