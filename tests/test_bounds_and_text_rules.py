@@ -16,7 +16,7 @@ from gridcraft.operators.frames import filter_period
 from gridcraft.session import new_work_dir
 from gridcraft.sources.cursor import CursorStore
 from gridcraft.sources.files import validate_records
-from gridcraft.sources.lake import DatasetSpec, merge_into_event_time, read_dataset, read_range
+from gridcraft.sources.lake import DatasetSpec, distribute_for_write, merge_into_event_time, read_dataset, read_range
 from gridcraft.streaming.extract import extract_by_id
 
 SCHEMA = T.StructType([T.StructField("at", T.TimestampType()), T.StructField("v", T.IntegerType())])
@@ -92,3 +92,13 @@ def test_extraction_reads_its_source_as_often_for_many_slices_as_for_few(spark):
     landed = spark.read.parquet(f"{out}/rows")
     assert sorted(r["id"] for r in landed.collect()) == [*range(1, 61), *range(10 ** 9 + 61, 10 ** 9 + 101)]
     assert landed.select("id_slice").distinct().count() == 20 and read.value <= 400
+
+
+def test_writes_are_dealt_to_as_many_tasks_as_the_session_asks_for(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        dealt = distribute_for_write(spark.range(100).select(F.col("id").cast("string").alias("day")), ["day"])
+        assert dealt.rdd.getNumPartitions() == 60
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
