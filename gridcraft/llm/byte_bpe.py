@@ -16,7 +16,7 @@ from __future__ import annotations
 import codecs
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 #: and other signs with one leading blank, and white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Encoded words that one Python worker remembers before it starts afresh.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 100_000
 #: Texts whose new words are encoded together.
 TEXTS_AT_A_TIME = 500
 #: Longest piece that is merged side by side with others; longer ones are streamed.
@@ -233,12 +233,18 @@ def load_vocabulary(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
+def _some_at_a_time(values: pa.Array, convert: Callable[[list], list], kind: pa.DataType) -> pa.Array:
+    """``convert`` applied to a column; few values at a time are Python objects."""
+    parts = [pa.array(convert(values.slice(at, TEXTS_AT_A_TIME).to_pylist()), kind) for at in range(0, len(values), TEXTS_AT_A_TIME)]
+    return pa.concat_arrays([pa.array([], kind), *parts])
+
+
 def encode(text: Column, vocabulary: Broadcast) -> Column:
     """Token ids of ``text`` as binary, four little-endian bytes each."""
     @F.arrow_udf("binary")
     def token_ids(texts: pa.Array) -> pa.Array:
         codec = codec_of(vocabulary.value)
-        return pa.array(codec.encode_all([t or "" for t in texts.to_pylist()]), pa.binary())
+        return _some_at_a_time(texts, lambda some: codec.encode_all([t or "" for t in some]), pa.binary())
 
     return token_ids(text)
 
@@ -248,6 +254,20 @@ def decode(ids: Column, vocabulary: Broadcast) -> Column:
     @F.arrow_udf("string")
     def text(ids: pa.Array) -> pa.Array:
         codec = codec_of(vocabulary.value)
-        return pa.array([codec.decode(i or b"") for i in ids.to_pylist()], pa.string())
+        return _some_at_a_time(ids, lambda some: [codec.decode(i or b"") for i in some], pa.string())
 
     return text(ids)
+
+
+def round_trip(text: Column, vocabulary: Broadcast) -> Column:
+    """Token ids of ``text`` and what they decode to, as a struct of ``ids`` and ``text``.
+
+    Every text is encoded once.  Where a query keeps the result of :func:`encode` and decodes
+    it too, Spark puts both calls into one step and encodes twice."""
+    @F.arrow_udf("struct<ids:binary,text:string>")
+    def ids_and_text(texts: pa.Array) -> pa.Array:
+        codec = codec_of(vocabulary.value)
+        return _some_at_a_time(texts, lambda some: [{"ids": i, "text": codec.decode(i)} for i in codec.encode_all([t or "" for t in some])],
+                               pa.struct({"ids": pa.binary(), "text": pa.string()}))
+
+    return ids_and_text(text)

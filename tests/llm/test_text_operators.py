@@ -168,6 +168,20 @@ def test_streamed_tokens_equal_whole_merges(vocabulary):
     assert codec.decode(np.array([codec.byte_ids[0xE4], codec.byte_ids[0x41]], "<u4").tobytes()) == "�A"
 
 
+def test_bpe_encodes_texts_once_and_forgets_rare_words(spark, vocabulary):
+    """Texts of made-up words, more than an encoder remembers."""
+    texts = [" ".join(f"w{i}x{n}" for n in range(200)) for i in range(1100)]
+    codec = byte_bpe.ByteBpe(open(vocabulary, encoding="utf-8").read())
+    ids = codec.encode_all(texts)
+    assert len(codec.words) <= 200_000 < 1100 * 200
+    shared = byte_bpe.load_vocabulary(spark, vocabulary)
+    rows = spark.createDataFrame([*enumerate(texts), (1100, None)], "i int, text string").coalesce(1)
+    found = rows.select("i", byte_bpe.round_trip(F.col("text"), shared).alias("found")).select("i", "found.ids", "found.text")
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("ids_and_text(") == 1
+    assert [(bytes(r["ids"]), r["text"]) for r in found.orderBy("i").collect()] == [*zip(ids, texts), (b"", "")]
+
+
+
 def test_unigram_counts_equal_the_library():
     pieces = unigram_counts.piece_scores(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     library = Tokenizer(models.Unigram([("<unk>", 0.0), *[(f"<0x{b:02X}>", -50.0) for b in range(256)], *pieces], unk_id=0, byte_fallback=True))
