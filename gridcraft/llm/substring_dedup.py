@@ -30,8 +30,9 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridcraft.session import new_work_dir
 
@@ -199,13 +200,12 @@ def _cut(text: str | None, ranges: list[dict] | None) -> dict:
     return {"text": b"".join(compress(words, keep)).decode(), "n_words": len(words), "n_removed": int((~keep).sum())}
 
 
-def _without(text: Column, ranges: Column) -> Column:
-    @F.arrow_udf("struct<text: string, n_words: bigint, n_removed: bigint>")
-    def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-        kind = pa.struct([("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())])
-        return pa.array([_cut(t, r) for t, r in zip(texts.to_pylist(), ranges.to_pylist())], kind)
-
-    return cut(text, ranges)
+def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts without their ranges, beside the other columns of their rows."""
+    kind = pa.struct([("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())])
+    for batch in batches:
+        cut = pa.array([_cut(t, r) for t, r in zip(batch.column("text").to_pylist(), batch.column("ranges").to_pylist())], kind)
+        yield pa.record_batch([batch.column("rest"), *cut.flatten()], ["rest", "text", "n_words", "n_removed"])
 
 
 def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text: str = "text",
@@ -228,7 +228,9 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text: str =
     exact = _find_repeats(texts.join(borders, keys), lambda words, row, size: _windows(words, row["runs"], size), window)
     repeats = (ranges.where("not border").unionByName(exact.where("not border"))
                .groupBy(*keys).agg(F.collect_list(F.struct("start", "stop")).alias("ranges")))
-    return (texts.join(repeats, keys, "left")
-            .select("rest", _without(F.col("text"), F.col("ranges")).alias("cut"))
-            .select(F.struct(*[F.col("cut.text").alias(c) if c == text else F.col("rest")[c].alias(c)
-                               for c in documents.columns]).alias("document"), "cut.n_words", "cut.n_removed"))
+    # Both joins hand whole rows to Python, so whatever columns the caller uses, they read the
+    # same shuffled texts and each text is cut once.
+    kinds = T.StructType([texts.schema["rest"]]).add("text", "string").add("n_words", "long").add("n_removed", "long")
+    return (texts.join(repeats, keys, "left").mapInArrow(_cut_batches, kinds)
+            .select(F.struct(*[F.col("text").alias(c) if c == text else F.col("rest")[c].alias(c)
+                               for c in documents.columns]).alias("document"), "n_words", "n_removed"))
